@@ -21,7 +21,10 @@ MARKERS = "_published"
 
 # CSV options that keep every value as it was: no trimming of blanks, quotes
 # escaped by doubling, null written as an unquoted empty field and the empty
-# string as "", and values holding line breaks read back whole.
+# string as "", and values holding line breaks read back whole. On reading,
+# the parser hands an unquoted empty field over as the null marker and a
+# quoted one as the empty string; the marker is a lone NUL character so that
+# the empty string is not also taken for null.
 CSV_WRITE = {
     "header": "false", "sep": ",", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -30,7 +33,7 @@ CSV_WRITE = {
 CSV_READ = {
     "header": "false", "sep": ",", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST",
+    "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
 

@@ -175,11 +175,16 @@ class DailySegmentStream(_Job):
         decoded = decode_batch(batch)
         on_time = decoded.where(F.col("landed_at") < self._limit(F.col("day")))
         self.log.write(on_time, attempt)
-        # Days whose limit the latest landing time has passed are closed;
-        # each closed day is emitted once.
-        wm = self.log.copies([attempt]).agg(F.max("landed_at")).first()[0]
-        if wm is None:
+        # The watermark is the latest landing time of any copy seen so far,
+        # late ones included; it is saved with each batch.
+        seen = [t for t in (self._watermark(), decoded.agg(F.max("landed_at")).first()[0])
+                if t is not None]
+        if not seen:
             return
+        wm = max(seen)
+        files.write_small_text(self.spark, f"{self.root}/watermark/{attempt}", wm.isoformat())
+        # Days whose limit the watermark has passed are closed; each closed
+        # day is emitted once.
         emitted = self._emitted_days()
         open_days = (self.log.copies([attempt]).select("day").distinct()
                      .where(self._limit(F.col("day")) <= F.lit(wm)))
@@ -188,6 +193,15 @@ class DailySegmentStream(_Job):
             self._rates(self.log.current(closing, [attempt])).write.mode("errorifexists") \
                 .parquet(f"{self.root}/daily/{attempt}")
 
+    def _watermark(self):
+        done = self.log.commits.committed()
+        if not done:
+            return None
+        path = f"{self.root}/watermark/{done[-1][1]}"
+        if not files.exists(self.spark, path):
+            return None
+        return dt.datetime.fromisoformat(files.read_small_text(self.spark, path))
+
     def _rates(self, current: DataFrame) -> DataFrame:
         valid = current.where(F.col("reject_reason").isNull())
         return (valid.groupBy("day", "subcat")
