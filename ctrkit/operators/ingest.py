@@ -23,8 +23,8 @@ IMPRESSION_COLUMNS = ["imp_id", "day", "name", "cat", "subcat", "age", "gender",
 def _record_fields(line, base: int = 1, rejected_text: bool = False) -> list:
     """Decoded record of a line (null fields when the line is rejected). With
     ``rejected_text`` the raw line is kept for rejected lines only."""
-    fields = L.split_fields(line)
-    reason = L.reject_reason(line)
+    fields = L.parsed_fields()
+    reason = L.parsed_reason()
     ok = reason.isNull()
 
     def keep(c):
@@ -67,7 +67,7 @@ def ingest_impressions(lines: DataFrame, days: tuple | None = None) -> DataFrame
 
 def validate_records(lines: DataFrame, days: tuple | None = None) -> DataFrame:
     """``imp_id, day, valid, reject_reason`` for each current line."""
-    cur = current_lines(lines, days, payload=[L.reject_reason(F.col("line")).alias("reject_reason")])
+    cur = current_lines(lines, days, payload=[L.parsed_reason().alias("reject_reason")])
     return cur.select("imp_id", "day", F.col("reject_reason").isNull().alias("valid"),
                       "reject_reason")
 
@@ -75,7 +75,7 @@ def validate_records(lines: DataFrame, days: tuple | None = None) -> DataFrame:
 def quarantine(lines: DataFrame, days: tuple | None = None) -> DataFrame:
     """Rejected current lines with their day, reason and raw text."""
     cur = current_lines(lines, days, payload=[
-        L.reject_reason(F.col("line")).alias("reject_reason"), F.col("line")])
+        L.parsed_reason().alias("reject_reason"), F.col("line")])
     return (cur.where(F.col("reject_reason").isNotNull())
             .select("imp_id", "day", "reject_reason", "line"))
 
@@ -98,9 +98,8 @@ def reject_summary(lines: DataFrame, days: tuple | None = None) -> DataFrame:
 def decode_strict(lines: DataFrame, days: tuple | None = None) -> DataFrame:
     """The original record decoder: zero-based buckets, and a record of nulls
     (valid = false) for a line the validity rule rejects."""
-    line = F.col("line")
-    fields = L.split_fields(line)
-    ok = L.reject_reason(line).isNull()
+    fields = L.parsed_fields()
+    ok = L.parsed_reason().isNull()
 
     def keep(c):
         return F.when(ok, c)
@@ -120,7 +119,7 @@ def decode_strict(lines: DataFrame, days: tuple | None = None) -> DataFrame:
 def decode_lenient(lines: DataFrame, days: tuple | None = None) -> DataFrame:
     """The inline decoder: one-based buckets, no width check; a block that has
     an absent or unreadable slot is null, other columns are still decoded."""
-    fields = L.split_fields(F.col("line"))
+    fields = L.parsed_fields()
     cur = current_lines(lines, days, payload=[
         L.empty_as_null(L.field(fields, 0)).alias("name"),
         L.empty_as_null(L.field(fields, 1)).alias("cat"),
@@ -137,9 +136,8 @@ def one_hot_anomalies(lines: DataFrame, days: tuple | None = None) -> DataFrame:
     """Valid current lines whose age, gender or geo block is not a clean
     one-hot. One row per (line, block): slots set, and the zero- and
     one-based sums. Only the few anomalous blocks cross the shuffle."""
-    line = F.col("line")
-    fields = L.split_fields(line)
-    ok = L.reject_reason(line).isNull()
+    fields = L.parsed_fields()
+    ok = L.parsed_reason().isNull()
     per_block = F.filter(F.array(*[
         F.struct(F.lit(b).alias("block"),
                  L.is_clean_one_hot(fields, b).alias("clean"),

@@ -57,7 +57,8 @@ def current_lines(lines: DataFrame, days: tuple | None = None,
     """One row per (src_file, line_no): the copy with the latest landed_at.
 
     ``payload`` lists the columns to keep, computed from each landed row
-    *before* the shuffle (default: the raw ``line``). Deriving typed columns
+    *before* the shuffle (default: the raw ``line``); it may use the parsed
+    columns of ``logline.with_parsed``. Deriving typed columns
     first keeps the exchange narrow; a derived value of the latest copy equals
     the value derived from the latest line.
 
@@ -69,7 +70,7 @@ def current_lines(lines: DataFrame, days: tuple | None = None,
     """
     cols = payload if payload is not None else [F.col("line")]
     latest = (
-        restrict_days(lines, days)
+        L.with_parsed(restrict_days(lines, days))
         .select("src_file", "line_no", "landed_at", F.struct(*cols).alias("r"))
         .groupBy("src_file", "line_no")
         .agg(F.max_by("r", "landed_at").alias("r"),

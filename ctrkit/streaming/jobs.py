@@ -53,7 +53,7 @@ RECORD_SCHEMA = T.StructType([
 def decode_batch(batch: DataFrame) -> DataFrame:
     """Decoded record of each landed copy (exact repeats dropped), with its
     folder day; the raw text is kept for rejected lines only."""
-    return (batch.dropDuplicates(KEY)
+    return (L.with_parsed(batch.dropDuplicates(KEY))
             .select(*KEY, L.day_of_source(F.col("src_file")).alias("day"),
                     *_record_fields(F.col("line"), 1, rejected_text=True)))
 
