@@ -13,8 +13,10 @@ Features are standardized by the row set's mean and sample deviation
 (divisor ``N - 1``); a constant feature gets weight 0. The penalty path runs
 from ``lam_max`` (all weights zero) down to ``ratio * lam_max`` on a log
 scale. Each point is solved exactly by proximal Newton steps with a
-backtracking line search; the quadratic subproblem is solved by coordinate
-descent. Weights are reported on the original feature scale.
+backtracking line search. With three features the quadratic subproblem is
+solved exactly by sign pattern (a 4 x 4 linear system checked against the
+optimality conditions); coordinate descent is the fallback. Weights are
+reported on the original feature scale.
 
 This is plain NumPy: it runs inside a grouped pandas task, one segment at a
 time, on a few thousand vectors at most.
@@ -74,6 +76,54 @@ def _soft(x, t):
     return np.sign(x) * max(abs(x) - t, 0.0)
 
 
+def _pattern_solution(g, H, theta, l1, l2, signs):
+    """Minimiser of the quadratic model for one sign pattern of the
+    penalised weights (0 = held at zero), or None if it is not optimal."""
+    p_dim = len(theta)
+    s = np.concatenate([[0.0], signs])
+    act = np.concatenate([[True], signs != 0])
+    idx = np.where(act)[0]
+    M = H[np.ix_(idx, idx)].copy()
+    M[1:, 1:] += l2 * np.eye(len(idx) - 1)
+    rhs = g[idx] + (H @ theta)[idx] - l1 * s[idx]
+    try:
+        u_act = np.linalg.solve(M, rhs)
+    except np.linalg.LinAlgError:
+        return None
+    u = np.zeros(p_dim)
+    u[idx] = u_act
+    if np.any(np.sign(u_act[1:]) != s[idx][1:]):
+        return None
+    grad = -g + H @ (u - theta)
+    slack = 1e-12 * (1.0 + l1 + np.abs(grad).max())
+    if np.any(np.abs(grad[~act]) > l1 + slack):
+        return None
+    return u
+
+
+def _subproblem(g, H, theta, lam, alpha):
+    """Exact minimiser of -g.d + d'Hd/2 + penalty(theta + d) over u = theta + d.
+
+    The penalised weights are few, so the minimiser is found by sign
+    pattern: the pattern of ``theta`` is tried first (usually right along a
+    warm-started path), then every pattern; the first that satisfies the
+    optimality conditions is the unique minimiser. None if none does
+    (numerically degenerate), in which case the caller falls back to
+    coordinate descent.
+    """
+    l1, l2 = lam * alpha, lam * (1.0 - alpha)
+    k = len(theta) - 1
+    first = np.sign(theta[1:])
+    u = _pattern_solution(g, H, theta, l1, l2, first)
+    if u is not None:
+        return u
+    for pattern in np.array(np.meshgrid(*[[0.0, 1.0, -1.0]] * k, indexing="ij")).reshape(k, -1).T:
+        u = _pattern_solution(g, H, theta, l1, l2, pattern)
+        if u is not None:
+            return u
+    return None
+
+
 def solve(Z, n, c, lam, alpha=ALPHA, theta=None, tol=1e-12, max_newton=200, max_cd=10_000):
     """Exact minimiser at one penalty. ``theta`` = (intercept, b...) starts
     the search (warm start along a path). Returns the new theta."""
@@ -92,9 +142,11 @@ def solve(Z, n, c, lam, alpha=ALPHA, theta=None, tol=1e-12, max_newton=200, max_
         g = A.T @ (c - n * p) / N              # gradient of mean log-likelihood
         w = n * p * (1.0 - p) / N
         H = (A * w[:, None]).T @ A + 1e-300 * np.eye(p_dim)
-        # Coordinate descent on the quadratic model around theta.
-        u = theta.copy()
-        for _ in range(max_cd):
+        exact = _subproblem(g, H, theta, lam, alpha) if p_dim <= 4 else None
+        # Coordinate descent on the quadratic model around theta, when the
+        # exact pattern search does not apply.
+        u = theta.copy() if exact is None else exact
+        for _ in range(0 if exact is not None else max_cd):
             delta = 0.0
             for j in range(p_dim):
                 h = H[j, j]
@@ -110,16 +162,19 @@ def solve(Z, n, c, lam, alpha=ALPHA, theta=None, tol=1e-12, max_newton=200, max_
         d = u - theta
         if np.abs(d).max() <= tol * (1.0 + np.abs(theta).max()):
             break
-        # Backtracking on the true objective.
         decrease = -g @ d + _penalty(u[1:], lam, alpha) - _penalty(theta[1:], lam, alpha)
-        step = 1.0
-        while True:
-            cand = theta + step * d
-            fc = objective(cand)
-            if fc <= f + 1e-4 * step * decrease or step < 1e-12:
+        # Backtracking on the true objective. Near the optimum the predicted
+        # decrease is below rounding, so a full step that keeps the
+        # objective within rounding is taken as it is.
+        roundoff = 1e-14 * max(1.0, abs(f))
+        step, cand, fc = 1.0, u, objective(u)
+        for _ in range(60):
+            if fc <= f + 1e-4 * step * decrease or (step == 1.0 and fc <= f + roundoff):
                 break
             step *= 0.5
-        if abs(f - fc) <= 1e-16 * max(1.0, abs(f)) and step < 1e-12:
+            cand = theta + step * d
+            fc = objective(cand)
+        if fc > f + roundoff:
             break
         theta, f = cand, fc
     return theta

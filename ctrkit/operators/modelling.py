@@ -86,7 +86,13 @@ def fit_paths(scoped: DataFrame, max_vectors: int = MAX_VECTORS) -> DataFrame:
     if big:
         keys = vectors.sparkSession.createDataFrame(big, "subcat string, scope string")
         small = vectors.join(F.broadcast(keys), ["subcat", "scope"], "left_anti")
-    out = small.groupBy("subcat", "scope").applyInPandas(_fit_group, PATH_SCHEMA)
+    # Fits are CPU-bound but carry little data, so adaptive execution would
+    # coalesce them into one task; an explicit repartition on the group
+    # keys keeps one task per core (the grouping reuses it, no extra shuffle).
+    sc = vectors.sparkSession.sparkContext
+    parts = max(1, int(sc.defaultParallelism) * 2)
+    out = (small.repartition(parts, "subcat", "scope")
+           .groupBy("subcat", "scope").applyInPandas(_fit_group, PATH_SCHEMA))
     for subcat, scope in big:
         rows = scoped.where((F.col("subcat") == subcat) & (F.col("scope") == scope))
         out = out.unionByName(fit_path_distributed(rows, subcat, scope))

@@ -25,8 +25,18 @@ LOG_LINE_SCHEMA = T.StructType([
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed-lines table stored as Parquet."""
-    return spark.read.parquet(path).select(*LOG_LINE_SCHEMA.fieldNames())
+    """Read a landed-lines table stored as Parquet.
+
+    Decoding a line is CPU work done before the first shuffle, so it runs
+    with the scan's parallelism. A table stored as fewer splits than the
+    cluster has cores (a small table in one row group) is spread round-robin
+    first; a large table already has many splits and is read as it is.
+    """
+    df = spark.read.parquet(path).select(*LOG_LINE_SCHEMA.fieldNames())
+    cores = int(spark.sparkContext.defaultParallelism)
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def day_range(first: str | dt.date, last: str | dt.date) -> tuple[dt.date, dt.date]:
