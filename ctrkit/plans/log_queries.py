@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctrkit.operators import ingest as ING
@@ -181,9 +181,11 @@ def unseen_key_drops(spark: SparkSession, root: str) -> DataFrame:
     side, test = _both_windows(spark, root)
     tagged = first_failed_lookup(test.select("imp_id", "age", "gender", "geo"), side.lookups)
     per = tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = per.agg(F.sum("n_rows").alias("n_all"))
-    return (per.crossJoin(F.broadcast(total)).where(F.col("reason").isNotNull())
-            .select("reason", "n_rows", (F.col("n_rows") / F.col("n_all")).alias("share")))
+    # One row per failing lookup plus one for rows that kept all four (at
+    # most five rows), so the total over them is a window on a tiny table.
+    n_all = F.sum("n_rows").over(Window.partitionBy())
+    return (per.withColumn("share", F.col("n_rows") / n_all)
+            .where(F.col("reason").isNotNull()).select("reason", "n_rows", "share"))
 
 
 def published_tables(spark: SparkSession, root: str, run_day: str = PUBLISHED_RUN) -> dict:

@@ -50,11 +50,16 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None
 
 
 class Commits:
-    """Batch commit markers under ``root/_commits``."""
+    """Batch commit markers under ``root/_commits``.
+
+    A job is the only writer of its markers, so the list is read once per
+    run and kept up to date in memory as batches commit.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[tuple[int, str]] | None = None
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/{COMMITS}/{batch_id:020d}"
@@ -67,13 +72,17 @@ class Commits:
 
     def commit(self, batch_id: int, attempt: str) -> None:
         files.write_small_text(self.spark, self._marker(batch_id), attempt)
+        if self._known is not None:
+            self._known = sorted(self._known + [(batch_id, attempt)])
 
     def committed(self) -> list[tuple[int, str]]:
         """``(batch_id, attempt)`` of every committed batch, in order."""
-        names = sorted(n for n in files.list_names(self.spark, f"{self.root}/{COMMITS}")
-                       if n.isdigit())
-        return [(int(n), files.read_small_text(self.spark, f"{self.root}/{COMMITS}/{n}"))
-                for n in names]
+        if self._known is None:
+            names = sorted(n for n in files.list_names(self.spark, f"{self.root}/{COMMITS}")
+                           if n.isdigit())
+            self._known = [(int(n), files.read_small_text(self.spark, f"{self.root}/{COMMITS}/{n}"))
+                           for n in names]
+        return list(self._known)
 
 
 class LandingLog:
