@@ -21,9 +21,13 @@ def _fit(rows):
 def _expected(root):
     rows = pd.read_parquet(f"{root}/train_sample_rows.parquet")
     segments = pd.read_parquet(f"{root}/segment_list.parquet")["subcat"].tolist()
+    return _expected_report(rows.rename(columns={"psubcat": "subcat"}), segments, ["row_no"])
+
+
+def _expected_report(rows, segments, order):
     out = {}
     for seg in segments:
-        r = rows[(rows["psubcat"] == seg) & rows["clk"].isin([0, 1])].sort_values("row_no")
+        r = rows[(rows["subcat"] == seg) & rows["clk"].isin([0, 1])].sort_values(order)
         n = len(r)
         if n < 60:
             out[seg] = ("too_few_rows", n, None)
@@ -71,3 +75,61 @@ def test_report_matches_brute_force(spark, data_dir, which):
         else:
             for c, v in zip(cols, nums):
                 assert r[c] == pytest.approx(v, rel=1e-6, abs=1e-6), (seg, c)
+
+
+def _published_expected(small_dir):
+    from ctrkit.plans.log_sql import BUILD_TRAINING_SET, DISTINCT_SUBCATEGORIES
+    from tests.compare import duck
+    con = duck(small_dir)
+    built = con.execute(f"SELECT * FROM ({BUILD_TRAINING_SET})").df()
+    # Segments are the subcategories of clicked products before sampling.
+    segments = [r[0] for r in con.execute(f"SELECT * FROM ({DISTINCT_SUBCATEGORIES})").fetchall()
+                if r[0] is not None]
+    built = built.rename(columns={"age_ctr": "agectr", "gender_ctr": "genctr", "geo_ctr": "geoctr"})
+    built["src_file"] = built["imp_id"].str.rsplit(":", n=1).str[0]
+    built["line_no"] = built["imp_id"].str.rsplit(":", n=1).str[1].astype(int)
+    return _expected_report(built, segments, ["src_file", "line_no"])
+
+
+def test_train_and_publish_matches_brute_force(spark, small_dir):
+    want = _published_expected(small_dir)
+    got = {r["subcat"]: r for r in MQ.train_and_publish(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    cols = ["intercept", "w_agectr", "w_genctr", "w_geoctr", "auc", "accuracy",
+            "precision", "recall", "f1"]
+    for seg, (status, n, nums) in want.items():
+        assert (got[seg]["status"], got[seg]["n_rows"]) == (status, n), seg
+        if nums is not None:
+            for c, v in zip(cols, nums):
+                assert got[seg][c] == pytest.approx(v, rel=1e-6, abs=1e-6), (seg, c)
+
+
+def test_out_of_time_evaluation_matches_brute_force(spark, small_dir):
+    from ctrkit.plans.log_sql import BUILD_TEST_SET
+    from tests.compare import duck
+    models = {k: v[2] for k, v in _published_expected(small_dir).items() if v[0] == "ok"}
+    test = duck(small_dir).execute(f"SELECT * FROM ({BUILD_TEST_SET})").df()
+    want = {}
+    for seg, nums in models.items():
+        t = test[(test["subcat"] == seg) & test["clk"].isin([0, 1])]
+        if len(t) == 0:
+            continue
+        x = t[["age_ctr", "gender_ctr", "geo_ctr"]].to_numpy(float)
+        s = 1 / (1 + np.exp(-(nums[0] + x @ np.array(nums[1:4]))))
+        y = t["clk"].to_numpy()
+        pos, neg = s[y == 1], s[y == 0]
+        auc = None
+        if len(pos) and len(neg):
+            auc = ((pos[:, None] > neg[None, :]).sum()
+                   + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+        want[seg] = (len(t), int(y.sum()), auc, s.mean(), y.mean())
+    got = {r["subcat"]: r for r in MQ.out_of_time_evaluation(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for seg, (n, k, auc, mean_score, rate) in want.items():
+        r = got[seg]
+        assert (r["n_test"], r["n_clicks"]) == (n, k)
+        assert r["mean_score"] == pytest.approx(mean_score, rel=1e-6)
+        assert r["click_rate"] == pytest.approx(rate, rel=1e-9)
+        assert (r["auc"] is None) == (auc is None)
+        if auc is not None:
+            assert r["auc"] == pytest.approx(auc, rel=1e-6, abs=1e-9)
