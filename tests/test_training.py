@@ -133,3 +133,65 @@ def test_out_of_time_evaluation_matches_brute_force(spark, small_dir):
         assert (r["auc"] is None) == (auc is None)
         if auc is not None:
             assert r["auc"] == pytest.approx(auc, rel=1e-6, abs=1e-9)
+
+
+def _folds(root):
+    rows = pd.read_parquet(f"{root}/train_sample_rows.parquet").rename(columns={"psubcat": "subcat"})
+    segments = pd.read_parquet(f"{root}/segment_list.parquet")["subcat"].tolist()
+    out = {}
+    for seg in segments:
+        r = rows[(rows["subcat"] == seg) & rows["clk"].isin([0, 1])].sort_values("row_no")
+        if len(r) < 60:
+            continue
+        cut = int(np.floor(0.75 * len(r)))
+        train, valid = r.iloc[:cut], r.iloc[cut:]
+        if train["clk"].nunique() == 2 and valid["clk"].nunique() == 2:
+            out[seg] = (train, r)
+    return out
+
+
+def test_paths_and_fits_match_raw_row_fits(spark, odd_dir):
+    folds = _folds(odd_dir)
+    path = {(r["subcat"], r["k"]): r for r in MQ.lambda_search(spark, odd_dir).collect()}
+    fits = {r["subcat"]: r for r in MQ.fit_segment_models(spark, odd_dir).collect()}
+    assert set(fits) == set(folds)
+    for seg, (train, _) in folds.items():
+        p = glm.fit_path(train[FEATURES].to_numpy(float), np.ones(len(train)),
+                         train["clk"].to_numpy(float))
+        for k in (0, 37, 99):
+            r = path[(seg, k)]
+            assert r["lambda"] == pytest.approx(p.points[k].lam, rel=1e-9)
+            assert r["deviance"] == pytest.approx(p.points[k].deviance, rel=1e-9)
+            assert r["chosen"] == (k == p.chosen())
+        best = p.points[p.chosen()]
+        f = fits[seg]
+        assert f["n_train"] == len(train) and f["lambda_max"] == pytest.approx(p.lam_max, rel=1e-9)
+        assert [f["intercept"], f["w_agectr"], f["w_genctr"], f["w_geoctr"]] == pytest.approx(
+            [best.intercept, *best.weights], rel=1e-6, abs=1e-6)
+
+
+def test_refit_and_model_file_match_the_report(spark, odd_dir):
+    report = {r["subcat"]: r for r in MQ.train_segment_models(spark, odd_dir).collect()}
+    refit = {r["subcat"]: r for r in MQ.refit_coefficients(spark, odd_dir).collect()}
+    assert set(refit) == {s for s, r in report.items() if r["status"] == "ok"}
+    for seg, r in refit.items():
+        assert r["n_rows"] == report[seg]["n_rows"]
+        assert r["intercept"] == pytest.approx(report[seg]["intercept"], rel=1e-9)
+    members = {r["subcat"]: r for r in MQ.write_model_json_query(spark, odd_dir).collect()}
+    assert set(members) == set(report)
+    for seg, m in members.items():
+        assert m["has_model"] == (report[seg]["status"] == "ok")
+        for c in ("intercept", "w_geoctr", "auc", "f1"):
+            assert m[c] == (report[seg][c] if report[seg][c] is None else pytest.approx(report[seg][c]))
+
+
+def test_export_bundle_counts(spark, odd_dir):
+    from ctrkit.plans import log_sql
+    from tests.compare import duck
+    con = duck(odd_dir)
+    want = {f"{t}_ctr": con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+            for t, sql in [("age", log_sql.CTR_BY_AGE), ("gender", log_sql.CTR_BY_GENDER),
+                           ("age_gender", log_sql.CTR_BY_AGE_GENDER), ("geo", log_sql.CTR_BY_GEO)]}
+    want["model"] = con.execute("SELECT count(*) FROM segment_list").fetchone()[0]
+    got = {r["artifact"]: r["n_rows"] for r in MQ.export_bundle(spark, odd_dir).collect()}
+    assert got == want
