@@ -192,14 +192,14 @@ def late_arrivals_report(lines: DataFrame, late_hours: float = 24.0) -> DataFram
     worst delay.
 
     A file's delay is its first landing minus the end of its folder day
-    (next midnight UTC), in hours; it is late above ``late_hours``. File
+    (next midnight UTC, whatever the session time zone), in hours; it is late above ``late_hours``. File
     summaries are one row per file; only lines of late files are counted.
     """
     day = L.day_of_source(F.col("src_file"))
     files = (lines.groupBy("src_file").agg(F.min("landed_at").alias("first_landed"))
              .select("src_file", day.alias("day"),
                      ((F.unix_micros("first_landed")
-                       - F.unix_micros(F.date_add(day, 1).cast("timestamp")))
+                       - (F.unix_date(day).cast("bigint") + 1) * 86_400_000_000)
                       / F.lit(3.6e9)).alias("delay_hours")))
     files = files.withColumn("late", F.col("delay_hours") > F.lit(late_hours))
     late_lines = (lines.join(files.where("late").select("src_file"), "src_file", "left_semi")

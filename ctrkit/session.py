@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Intermediates that must survive executor loss are written here, never to
-    a machine-local folder.
+    a machine-local folder. A session in local mode (one machine) with no folder set gets a fresh
+    temporary one; on a cluster the setting is required.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="ctrkit-checkpoints-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()

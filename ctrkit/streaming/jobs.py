@@ -168,8 +168,11 @@ class DailySegmentStream(_Job):
         self.lateness = lateness
 
     def _limit(self, day: F.Column) -> F.Column:
-        return F.timestamp_add("SECOND", F.lit(int(self.lateness.total_seconds())),
-                               day.cast("timestamp"))
+        # Midnight UTC of the day plus the lateness, independent of the
+        # session time zone.
+        micros = (F.unix_date(day).cast("bigint") * 86_400 + int(self.lateness.total_seconds())) \
+            * 1_000_000
+        return F.timestamp_micros(micros)
 
     def apply(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
         decoded = decode_batch(batch)
