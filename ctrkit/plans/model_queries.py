@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ctrkit.operators import evaluation as EV
 from ctrkit.operators import rates
+from ctrkit.operators.encoding import attach_rates
 from ctrkit.operators.joins import checked_broadcast
 from ctrkit.operators.modelling import WEIGHTS, chosen_fits, fit_paths
 from ctrkit.operators.segments import (feature_moments, holdout_split, label_hygiene, listed,
@@ -183,6 +184,30 @@ def score_with_published_models(spark: SparkSession, root: str,
         "imp_id", "subcat", "score")
 
 
+def daily_score_calibration(spark: SparkSession, root: str,
+                            run_day: str = LQ.PUBLISHED_RUN) -> DataFrame:
+    """Per test day and subcategory: labelled impressions, clicks, observed
+    click rate and the mean score of run ``run_day``'s model, with their gap.
+
+    Published scores come from a model trained on downsampled rows with no
+    intercept correction, so the gap is expected to be positive; its day to
+    day movement shows how the model drifts out of time. One aggregation
+    over the scored rows (broadcast lookups and models, no row shuffle
+    before it).
+    """
+    models = (parse_model_exports(spark, root)
+              .where((F.col("run_day") == F.lit(dt.date.fromisoformat(run_day))) & F.col("has_model"))
+              .select("subcat", "intercept", *WEIGHTS).dropDuplicates(["subcat"]))
+    test = LQ.impressions(spark, root, TEST_DAYS).where(F.col("clk").isin(0, 1))
+    encoded = attach_rates(test, LQ.published_tables(spark, root, run_day))
+    scored = EV.score_rows(encoded, models, ["age_ctr", "gender_ctr", "geo_ctr"])
+    return (scored.groupBy("day", "subcat")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("clk").cast("bigint").alias("n_clicks"),
+                 F.avg("score").alias("mean_score"))
+            .withColumn("click_rate", F.col("n_clicks") / F.col("n_rows"))
+            .withColumn("score_gap", F.col("mean_score") - F.col("click_rate")))
+
+
 # -- end-to-end --
 
 def train_and_publish_run(spark: SparkSession, lines: DataFrame, out_root: str,

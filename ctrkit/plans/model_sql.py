@@ -9,7 +9,7 @@ used by the tests to check the Spark jobs.
 
 from __future__ import annotations
 
-from ctrkit.plans.log_sql import ENCODE_WITH_PUBLISHED_CTR
+from ctrkit.plans.log_sql import ENCODE_WITH_PUBLISHED_CTR, TEST_IMP
 
 LABELLED = """
 SELECT psubcat AS subcat, row_no, agectr, genctr, geoctr, clk
@@ -132,6 +132,15 @@ JOIN (SELECT DISTINCT subcat, intercept, w_agectr, w_genctr, w_geoctr FROM ({PAR
       WHERE run_day = DATE '2024-01-15' AND has_model) m ON m.subcat = e.subcat
 """
 
+DAILY_SCORE_CALIBRATION = f"""
+SELECT i.day, s.subcat, count(*) AS n_rows, CAST(sum(i.clk) AS BIGINT) AS n_clicks,
+       avg(s.score) AS mean_score, sum(i.clk) / count(*) AS click_rate,
+       avg(s.score) - sum(i.clk) / count(*) AS score_gap
+FROM ({SCORE_WITH_PUBLISHED_MODELS}) s JOIN ({TEST_IMP}) i ON i.imp_id = s.imp_id
+WHERE i.clk IN (0, 1)
+GROUP BY i.day, s.subcat
+"""
+
 # Query name -> reference SQL.
 MODEL_SQL = {
     "select_listed_segments": SELECT_LISTED_SEGMENTS,
@@ -148,4 +157,5 @@ MODEL_SQL = {
     "segment_list_roundtrip": SEGMENT_LIST_ROUNDTRIP,
     "parse_model_exports": PARSE_MODEL_EXPORTS,
     "score_with_published_models": SCORE_WITH_PUBLISHED_MODELS,
+    "daily_score_calibration": DAILY_SCORE_CALIBRATION,
 }

@@ -57,6 +57,7 @@ QUERIES = {
     "segment_list_roundtrip": MQ.segment_list_roundtrip,
     "parse_model_exports": MQ.parse_model_exports,
     "score_with_published_models": MQ.score_with_published_models,
+    "daily_score_calibration": MQ.daily_score_calibration,
 }
 SQL = {**LOG_SQL, **MODEL_SQL}
 
