@@ -171,5 +171,5 @@ def parse_model_json(docs: DataFrame, text: str = "model_json", keep: list[str]
 
 def read_model_json(spark: SparkSession, path: str) -> DataFrame:
     """The members of a model file written by ``write_model_json``."""
-    doc = spark.read.option("wholetext", "true").text(path)
+    doc = spark.read.text(path, wholetext=True)
     return parse_model_json(doc, "value")

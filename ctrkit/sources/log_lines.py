@@ -132,7 +132,8 @@ def read_log_folders(spark: SparkSession, root: str, days: tuple) -> DataFrame:
     """
     glob = day_folder_glob(root, days)
     files = (
-        spark.read.option("wholetext", "true").text(glob)
+        # Passed as the keyword: text()'s own default would override an option.
+        spark.read.text(glob, wholetext=True)
         .select(F.col("value"), F.col("_metadata.file_path").alias("path"),
                 F.col("_metadata.file_modification_time").alias("landed_at"))
     )
