@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ctrkit.functions import logline as L
-from ctrkit.sources.log_lines import current_lines, restrict_days
+from ctrkit.sources.log_lines import current_lines
 
 IMPRESSION_COLUMNS = ["imp_id", "day", "name", "cat", "subcat", "age", "gender", "geo", "clk"]
 

@@ -26,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrkit.functions import logline as L
 from ctrkit.operators import rates
 from ctrkit.operators.encoding import RateLookups, attach_rates
 from ctrkit.operators.ingest import IMPRESSION_COLUMNS, decoded_current
@@ -186,4 +185,4 @@ def preprocess_impression_logs(spark: SparkSession, lines: DataFrame, out_root:
 
 
 __all__ = ["TRAIN_DAYS", "TEST_DAYS", "TrainingSide", "stage_impressions", "valid_rows",
-           "write_decoded", "preprocess_impression_logs", "L"]
+           "write_decoded", "preprocess_impression_logs"]
