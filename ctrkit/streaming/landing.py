@@ -16,6 +16,8 @@ replaces an earlier copy whenever it arrives, and exact repeats count once.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from ctrkit.sources import files
 from ctrkit.sources.log_lines import LOG_LINE_SCHEMA
 
 COMMITS = "_commits"
+COMPACTIONS = "_compactions"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -110,21 +113,66 @@ class LandingLog:
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists") \
             .partitionBy("day").parquet(self.attempt_path(attempt))
 
+    def compactions(self) -> list[dict]:
+        """Compaction records in the order they were made."""
+        root = f"{self.root}/{COMPACTIONS}"
+        names = sorted(n for n in files.list_names(self.spark, root) if n.isdigit())
+        return [json.loads(files.read_small_text(self.spark, f"{root}/{n}")) for n in names]
+
+    def compact(self, days: list) -> str | None:
+        """Rewrite the lines of ``days`` as their current copies only.
+
+        Writes one new attempt holding the latest copy of each line of those
+        days, then records (atomically) that reads of those days take that
+        attempt plus batches committed after it, instead of every earlier
+        copy. The current state is unchanged; nothing is deleted. Run it
+        between stream runs (the job is the only writer of its log).
+        """
+        done = self.commits.committed()
+        if not done or not days:
+            return None
+        through = done[-1][0]
+        attempt = f"c{through:020d}-{uuid.uuid4().hex[:12]}"
+        self.write(self.current(days).select(*self.schema.fieldNames()), attempt)
+        record = {"attempt": attempt, "through": through,
+                  "days": sorted(d.isoformat() for d in days)}
+        seq = len(self.compactions())
+        files.write_small_text(self.spark, f"{self.root}/{COMPACTIONS}/{seq:020d}",
+                               json.dumps(record))
+        return attempt
+
     def copies(self, extra_attempts: list[str] | None = None) -> DataFrame:
         """All committed copies (plus ``extra_attempts`` not yet committed).
 
         One table partitioned by (attempt, day); only the committed attempts
-        are read (partition pruning), so a failed attempt is never seen.
+        are read (partition pruning), so a failed attempt is never seen. A
+        compacted day is read from its compaction and the batches after it.
         """
-        attempts = [a for _, a in self.commits.committed()] + list(extra_attempts or [])
+        done = self.commits.committed()
+        extra = list(extra_attempts or [])
+        attempts = [a for _, a in done] + extra
         if not attempts or not files.exists(self.spark, self.table_path()):
             return self.spark.createDataFrame([], self.schema)
         data = [f for f in self.schema.fields if f.name != "day"]
         schema = T.StructType(data + [T.StructField("attempt", T.StringType()),
                                       T.StructField("day", T.DateType())])
+        # The latest compaction of each day decides which attempts it reads.
+        latest: dict = {}
+        for rec in self.compactions():
+            for d in rec["days"]:
+                latest[d] = rec
+        cond = F.col("attempt").isin(attempts)
+        if latest:
+            compacted = [dt.date.fromisoformat(d) for d in latest]
+            cond = (~F.col("day").isin(compacted) | F.col("day").isNull()) & cond
+            by_rec: dict = {}
+            for d, rec in latest.items():
+                by_rec.setdefault(rec["attempt"], (rec, []))[1].append(dt.date.fromisoformat(d))
+            for rec, rec_days in by_rec.values():
+                allowed = [rec["attempt"]] + [a for b, a in done if b > rec["through"]] + extra
+                cond = cond | (F.col("day").isin(rec_days) & F.col("attempt").isin(allowed))
         return (self.spark.read.schema(schema).parquet(self.table_path())
-                .where(F.col("attempt").isin(attempts))
-                .select(*self.schema.fieldNames()))
+                .where(cond).select(*self.schema.fieldNames()))
 
     def current(self, days: list | None = None, extra_attempts: list[str] | None = None) -> DataFrame:
         """Latest copy per (src_file, line_no); with ``days``, only lines of

@@ -93,3 +93,37 @@ def test_daily_stream_ignores_late_copies(spark):
     want = daily_segment_rates(ING.ingest_impressions(on_time))
     assert _same(job.result().select(*want.columns), want)
     assert job.closed().count() > 0  # the day closed once a copy landed past its limit
+
+
+def test_compaction_keeps_the_current_state(spark):
+    root = tempfile.mkdtemp(prefix="ctrkit-stream-", dir="/tmp")
+    job = IngestStream(spark, root)
+    lines = _feed(spark, job)
+    before_copies = job.log.copies().count()
+    days = [r["day"] for r in job.log.copies().select("day").distinct().collect()]
+    assert job.log.compact(days) is not None
+    assert job.log.copies().count() < before_copies  # replaced copies are no longer read
+    assert _same(job.impressions(), ING.ingest_impressions(lines))
+    assert _same(job.quarantine(), ING.quarantine(lines))
+
+
+def test_redelivery_after_compaction_still_replaces(spark):
+    root = tempfile.mkdtemp(prefix="ctrkit-stream-", dir="/tmp")
+    landing = tempfile.mkdtemp(prefix="ctrkit-landing-", dir="/tmp")
+    job = IngestStream(spark, root)
+    first, second, _ = _landings()
+    # Made-up late re-delivery of a line that was already compacted.
+    again = [("implog/2024010900/a.txt", 1, T0 + dt.timedelta(days=1), _line("P9", "Kites", 5, 2, 9, 0))]
+    everything = []
+    for i, rows in enumerate([first, second, again]):
+        everything += rows
+        spark.createDataFrame(rows, LOG_LINE_SCHEMA).coalesce(1).write.parquet(f"{landing}/p{i}.tmp")
+        part = [f for f in os.listdir(f"{landing}/p{i}.tmp") if f.endswith(".parquet")][0]
+        os.rename(f"{landing}/p{i}.tmp/{part}", f"{landing}/c{i}-{part}")
+        job.run(landing)
+        if i == 1:
+            job.log.compact([dt.date(2024, 1, 9)])
+    lines = spark.createDataFrame(everything, LOG_LINE_SCHEMA)
+    assert _same(job.impressions(), ING.ingest_impressions(lines))
+    row = job.impressions().where(F.col("imp_id") == "implog/2024010900/a.txt:1").first()
+    assert row["name"] == "P9"
