@@ -10,9 +10,10 @@ outputs current:
   later copy removes the line from the table.
 * ``CtrTablesStream``: the four training CTR tables. The state is a cube of
   impressions and clicks per (product, age, gender, geo) over the training
-  days; a batch adds its new copies and retracts the copies they replace,
-  so a product whose first click arrives late has its earlier impressions
-  counted, and nothing is counted twice.
+  days, bucketed by product; a batch adds its new copies and retracts the
+  copies they replace, rewriting only the buckets it touches, so a product
+  whose first click arrives late has its earlier impressions counted, and
+  nothing is counted twice.
 * ``DailySegmentStream``: daily click rate per subcategory from copies that
   land on time (before the day plus a lateness limit); a day is emitted
   once the latest landing time seen passes its limit.
@@ -23,6 +24,7 @@ outputs current:
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,26 +106,56 @@ class IngestStream(_Job):
 
 CUBE_SCHEMA = "name string, age int, gender int, geo int, imp bigint, clk bigint"
 
+# Buckets of the product cube state: a batch rewrites only the buckets its
+# changes touch.
+STATE_BUCKETS = 64
+
 
 class CtrTablesStream(_Job):
     """The four training CTR tables, kept current batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, train_days: tuple):
+    def __init__(self, spark: SparkSession, root: str, train_days: tuple,
+                 buckets: int = STATE_BUCKETS):
         super().__init__(spark, root)
         self.train_days = train_days
+        self.buckets = buckets
 
     def _state_path(self, attempt: str) -> str:
         return f"{self.root}/state/{attempt}"
 
-    def state(self, attempt: str | None = None) -> DataFrame:
-        """The (name, age, gender, geo) cube after the last committed batch
-        (or after ``attempt``)."""
-        if attempt is None:
-            done = self.log.commits.committed()
-            attempt = done[-1][1] if done else None
+    def _map_path(self, attempt: str) -> str:
+        return f"{self.root}/state_maps/{attempt}"
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.hash(F.col("name")), F.lit(self.buckets))
+
+    def _bucket_map(self, attempt: str | None) -> dict:
+        """bucket -> attempt holding its latest version, after ``attempt``."""
         if attempt is None:
-            return self.spark.createDataFrame([], CUBE_SCHEMA)
-        return self.spark.read.schema(CUBE_SCHEMA).parquet(self._state_path(attempt))
+            return {}
+        text = files.read_small_text(self.spark, self._map_path(attempt))
+        return {int(k): v for k, v in json.loads(text).items()}
+
+    def _last_attempt(self) -> str | None:
+        done = self.log.commits.committed()
+        return done[-1][1] if done else None
+
+    def state(self, buckets: list[int] | None = None) -> DataFrame:
+        """The (name, age, gender, geo) cube after the last committed batch;
+        with ``buckets``, only those buckets."""
+        mapping = self._bucket_map(self._last_attempt())
+        if buckets is not None:
+            mapping = {b: a for b, a in mapping.items() if b in set(buckets)}
+        by_attempt: dict = {}
+        for b, a in mapping.items():
+            by_attempt.setdefault(a, []).append(b)
+        out = self.spark.createDataFrame([], CUBE_SCHEMA)
+        schema = CUBE_SCHEMA + ", bucket int"
+        for a, bs in sorted(by_attempt.items()):
+            part = (self.spark.read.schema(schema).parquet(self._state_path(a))
+                    .where(F.col("bucket").isin(bs)).drop("bucket"))
+            out = out.unionByName(part)
+        return out
 
     def _contrib(self, current: DataFrame, sign: int) -> DataFrame:
         rows = current.where(F.col("reject_reason").isNull() & in_days(F.col("day"), self.train_days))
@@ -131,6 +163,7 @@ class CtrTablesStream(_Job):
                            (F.coalesce(F.col("clk"), F.lit(0)) * sign).cast("bigint").alias("clk"))
 
     def apply(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
+        previous = self._last_attempt()
         decoded = decode_batch(batch).where(in_days(F.col("day"), self.train_days))
         self.log.write(decoded, attempt)
         keys = decoded.select("src_file", "line_no").distinct()
@@ -139,11 +172,19 @@ class CtrTablesStream(_Job):
         before = self.log.current(days).join(keys, ["src_file", "line_no"], "left_semi")
         after = self.log.current(days, [attempt]).join(keys, ["src_file", "line_no"], "left_semi")
         delta = self._contrib(after, 1).unionByName(self._contrib(before, -1))
-        cube = (self.state().unionByName(delta)
-                .groupBy("name", "age", "gender", "geo")
-                .agg(F.sum("imp").alias("imp"), F.sum("clk").alias("clk"))
-                .where(F.col("imp") != 0))
-        cube.write.mode("errorifexists").parquet(self._state_path(attempt))
+        touched = [r[0] for r in delta.select(self._bucket()).distinct().collect()]
+        mapping = self._bucket_map(previous)
+        if touched:
+            cube = (self.state(touched).unionByName(delta)
+                    .groupBy("name", "age", "gender", "geo")
+                    .agg(F.sum("imp").alias("imp"), F.sum("clk").alias("clk"))
+                    .where(F.col("imp") != 0)
+                    .withColumn("bucket", self._bucket()))
+            cube.write.mode("errorifexists").partitionBy("bucket").parquet(self._state_path(attempt))
+            # A touched bucket left empty is still taken from this attempt.
+            mapping.update({b: attempt for b in touched})
+        files.write_small_text(self.spark, self._map_path(attempt),
+                               json.dumps({str(b): a for b, a in sorted(mapping.items())}))
 
     def tables(self) -> DataFrame:
         """All four tables as one long table, over clicked products only."""
