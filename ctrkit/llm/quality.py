@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ctrkit.session import materialize
+
 BUCKETS = 1 << 14
 TRUSTED_LIMIT = 20_000  # labelled documents that set the trusted side
 THRESHOLD = -0.35  # nats for each n-gram
@@ -116,5 +118,7 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
              / F.greatest(F.size("_words"), F.lit(1))).alias("score")))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return counted.withColumn("base_failed", failed) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    # Saved, or a filter on the verdict would be pushed down into the nested array
+    # expressions and evaluate each of them once for every element of the next.
+    return materialize(counted.withColumn("base_failed", failed)
+                       .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
