@@ -51,9 +51,11 @@ class Path:
     points: list
 
     def chosen(self) -> int:
-        """Index of the lowest deviance; the larger penalty wins a tie."""
-        dev = np.array([p.deviance for p in self.points])
-        return int(np.argmin(dev))
+        """Index of the lowest deviance. Along the path the deviance falls as the
+        penalty does, so that is the last point; on large segments the computed
+        values differ by less than their rounding. Without a feature to fit all
+        points are equal, and the first is chosen."""
+        return len(self.points) - 1 if self.lam_max > 0 else 0
 
 
 def standardize(X: np.ndarray, n: np.ndarray):
@@ -61,7 +63,8 @@ def standardize(X: np.ndarray, n: np.ndarray):
     N = n.sum()
     mean = (n[:, None] * X).sum(axis=0) / N
     var = (n[:, None] * (X - mean) ** 2).sum(axis=0) / (N - 1) if N > 1 else np.zeros(X.shape[1])
-    return mean, np.sqrt(np.maximum(var, 0.0))
+    constant = X.min(axis=0) == X.max(axis=0)  # exact, where rounding leaves a small deviation
+    return mean, np.where(constant, 0.0, np.sqrt(np.maximum(var, 0.0)))
 
 
 def _loglik(eta, n, c):

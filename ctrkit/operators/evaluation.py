@@ -27,8 +27,8 @@ from ctrkit.operators.joins import checked_broadcast
 from ctrkit.operators.segments import FEATURES
 
 MIN_AUC = 0.1
-# Score bins of the approximate AUC: 2^16 equal-width bins on [0, 1].
-SCORE_BINS = 1 << 16
+# Score bins of the approximate AUC, each with about the same number of rows.
+SCORE_BINS = 1 << 12
 
 
 def margin(intercept: Column, weights: list[Column], features: list[Column]) -> Column:
@@ -107,13 +107,15 @@ def auc(counts: DataFrame) -> DataFrame:
                  F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_area"))
             .select("subcat", "n_pos", "n_neg",
                     F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                           F.col("_area") / (F.col("n_pos") * F.col("n_neg"))).alias("auc")))
+                           F.col("_area") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc")))
 
 
 def binned_auc(counts: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
-    """Approximate AUC from equal-width score bins: scores in one bin count
-    as tied. Counts are exact."""
-    binned = (counts.withColumn("score", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)))
+    """Approximate AUC from score bins that hold about equally many rows: scores
+    in one bin count as tied. Counts are exact."""
+    rows, segment = F.col("pos") + F.col("neg"), Window.partitionBy("subcat")
+    before = F.sum(rows).over(segment.orderBy("score")) - rows
+    binned = (counts.withColumn("score", F.floor(before / F.sum(rows).over(segment) * bins))
               .groupBy("subcat", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     return auc(binned).where(F.col("auc").isNotNull())
 

@@ -23,8 +23,3 @@ def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     saved = materialize(small)
     n = saved.limit(max_rows + 1).count()
     return F.broadcast(saved) if n <= max_rows else saved
-
-
-def one_row(df: DataFrame) -> DataFrame:
-    """Broadcast a global aggregate: it has exactly one row by construction."""
-    return F.broadcast(df)

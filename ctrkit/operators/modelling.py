@@ -8,17 +8,12 @@ shuffle). The features are click rates looked up from small tables, so a
 segment has at most a few thousand distinct vectors however many rows it
 holds. Each row set's vectors then go to one grouped pandas task that
 fits the whole penalty path (see ``ctrkit.functions.glm``).
-
-A row set with more than ``MAX_VECTORS`` distinct vectors is not sent to a
-single task: it is fitted on its raw rows with MLlib's distributed
-``LogisticRegression``, which solves the same objective.
 """
 
 from __future__ import annotations
 
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -33,9 +28,6 @@ from ctrkit.session import materialize
 cloudpickle.register_pickle_by_value(glm)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Distinct feature vectors a single pandas task may fit at once.
-MAX_VECTORS = 200_000
-
 PATH_SCHEMA = (
     "subcat string, scope string, n bigint, k int, lambda double, lambda_max double, "
     "deviance double, chosen boolean, intercept double, "
@@ -73,30 +65,19 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return _path_frame(pdf["subcat"].iloc[0], pdf["scope"].iloc[0], path)
 
 
-def fit_paths(scoped: DataFrame, max_vectors: int = MAX_VECTORS) -> DataFrame:
+def fit_paths(scoped: DataFrame) -> DataFrame:
     """The penalty path of every (segment, scope) row set in ``scoped``
     (``subcat, scope, agectr, genctr, geoctr, clk``; labels 0/1, both
     classes present). One row per set and path point, ``chosen`` marking
     the selected point."""
     vectors = materialize(vector_counts(scoped))
-    sizes = vectors.groupBy("subcat", "scope").agg(F.count(F.lit(1)).alias("n_vectors"))
-    big = [(r["subcat"], r["scope"]) for r in
-           sizes.where(F.col("n_vectors") > max_vectors).select("subcat", "scope").collect()]
-    small = vectors
-    if big:
-        keys = vectors.sparkSession.createDataFrame(big, "subcat string, scope string")
-        small = vectors.join(F.broadcast(keys), ["subcat", "scope"], "left_anti")
     # Fits are CPU-bound but carry little data, so adaptive execution would
     # coalesce them into one task; an explicit repartition on the group
     # keys keeps one task per core (the grouping reuses it, no extra shuffle).
     sc = vectors.sparkSession.sparkContext
     parts = max(1, int(sc.defaultParallelism) * 2)
-    out = (small.repartition(parts, "subcat", "scope")
+    return (vectors.repartition(parts, "subcat", "scope")
            .groupBy("subcat", "scope").applyInPandas(_fit_group, PATH_SCHEMA))
-    for subcat, scope in big:
-        rows = scoped.where((F.col("subcat") == subcat) & (F.col("scope") == scope))
-        out = out.unionByName(fit_path_distributed(rows, subcat, scope))
-    return out
 
 
 def chosen_fits(paths: DataFrame) -> DataFrame:
@@ -104,43 +85,3 @@ def chosen_fits(paths: DataFrame) -> DataFrame:
     point of each path."""
     return paths.where("chosen").select("subcat", "scope", "n", "lambda_max", "lambda",
                                         "intercept", *WEIGHTS)
-
-
-def fit_path_distributed(rows: DataFrame, subcat: str, scope: str,
-                         alpha: float = glm.ALPHA, n_lambda: int = glm.N_LAMBDA,
-                         ratio: float = glm.LAMBDA_RATIO) -> DataFrame:
-    """The same penalty path for one oversized row set, fitted on its raw
-    rows with MLlib (standardization on, elastic-net mix ``alpha``). Each
-    point is one distributed fit; deviance is one aggregation per point."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    spark = rows.sparkSession
-    data = materialize(rows.select(*FEATURES, F.col("clk").cast("double").alias("label")))
-    m = data.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("ybar"),
-                 *[F.avg(f).alias(f"m_{f}") for f in FEATURES],
-                 *[F.stddev_samp(f).alias(f"s_{f}") for f in FEATURES],
-                 *[F.sum(F.col(f) * F.col("label")).alias(f"xy_{f}") for f in FEATURES]).first()
-    n, ybar = int(m["n"]), float(m["ybar"])
-    grads = []
-    for f in FEATURES:
-        sd = m[f"s_{f}"] or 0.0
-        if sd > 0:
-            grads.append(abs(m[f"xy_{f}"] - n * m[f"m_{f}"] * ybar) / sd)
-    lam_max = max(grads) / (alpha * n) if grads else 0.0
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data)
-    rows_out = []
-    for k in range(n_lambda):
-        lam = lam_max * 10.0 ** (np.log10(ratio) * k / (n_lambda - 1))
-        model = LogisticRegression(regParam=lam, elasticNetParam=alpha, standardization=True,
-                                   fitIntercept=True, maxIter=1000, tol=1e-12).fit(assembled)
-        w = [float(x) for x in model.coefficients]
-        b0 = float(model.intercept)
-        eta = F.lit(b0) + sum(F.col(f) * F.lit(wj) for f, wj in zip(FEATURES, w))
-        ll = data.agg(F.sum(F.col("label") * eta - F.log1p(F.exp(-F.abs(eta)))
-                            - F.greatest(eta, F.lit(0.0))).alias("ll")).first()["ll"]
-        rows_out.append((subcat, scope, n, k, float(lam), float(lam_max), -2.0 * ll / n,
-                         False, b0, *w))
-    best = int(np.argmin([r[6] for r in rows_out]))
-    rows_out = [r[:7] + (i == best,) + r[8:] for i, r in enumerate(rows_out)]
-    return spark.createDataFrame(rows_out, PATH_SCHEMA)

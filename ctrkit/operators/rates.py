@@ -114,12 +114,3 @@ def lookup_tables(cube: DataFrame) -> dict[str, DataFrame]:
         table: ctr_table_from_cube(cube, table).select(*keys, F.col("ctr").alias(f"{table}_ctr"))
         for table, keys in CTR_TABLES.items()
     }
-
-
-def keyed_totals(cube: DataFrame) -> DataFrame:
-    """One row: impressions and clicks of cube rows whose keys are all set,
-    i.e. of the rows that find all four lookups of tables built from them."""
-    keyed = cube.where(F.col("age").isNotNull() & F.col("gender").isNotNull()
-                       & F.col("geo").isNotNull())
-    return keyed.agg(F.coalesce(F.sum("imp"), F.lit(0)).cast("bigint").alias("total_imp"),
-                     F.coalesce(F.sum("clk"), F.lit(0)).cast("bigint").alias("total_clk"))

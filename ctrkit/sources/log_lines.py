@@ -39,6 +39,9 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+LOG_FOLDER = "implog"  # day folders of landed files lie in it
+
+
 def day_range(first: str | dt.date, last: str | dt.date) -> tuple[dt.date, dt.date]:
     a = first if isinstance(first, dt.date) else dt.date.fromisoformat(first)
     b = last if isinstance(last, dt.date) else dt.date.fromisoformat(last)
@@ -56,10 +59,17 @@ def restrict_days(lines: DataFrame, days: tuple | None) -> DataFrame:
     """Keep lines whose folder day is within ``days`` (inclusive).
 
     The day is a function of ``src_file`` alone, so the filter runs before
-    any shuffle on (src_file, line_no).
+    any shuffle on (src_file, line_no). For files right under ``LOG_FOLDER``
+    the days are a plain range of names too, which the Parquet reader uses to
+    skip row groups.
     """
-    cond = in_days(L.day_of_source(F.col("src_file")), days)
-    return lines if cond is None else lines.where(cond)
+    if days is None:
+        return lines
+    first, last = day_range(*days)
+    src, direct = F.col("src_file"), F.col("src_file").startswith(f"{LOG_FOLDER}/2")
+    named = ((src >= f"{LOG_FOLDER}/{first:%Y%m%d}")
+             & (src < f"{LOG_FOLDER}/{last + dt.timedelta(days=1):%Y%m%d}"))
+    return lines.where(~direct | named).where(in_days(L.day_of_source(src), days))
 
 
 def current_lines(lines: DataFrame, days: tuple | None = None,

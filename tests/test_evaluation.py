@@ -39,3 +39,9 @@ def test_binned_auc_within_one_percent(spark):
     exact = EV.auc(counts).first()["auc"]
     approx = EV.binned_auc(counts).first()["auc"]
     assert abs(approx - exact) / exact <= 0.01
+
+
+def test_auc_of_billions_of_clicks(spark):
+    counts = spark.createDataFrame([("a", 0.2, 0, 5 * 10**9), ("a", 0.8, 5 * 10**9, 0)],
+                                   "subcat string, score double, pos bigint, neg bigint")
+    assert EV.auc(counts).first()["auc"] == 1.0

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 
 from ctrkit.functions import glm
-from ctrkit.operators.modelling import fit_path_distributed, fit_paths
+from ctrkit.operators.modelling import fit_paths
 
 
 def _data(seed=3, groups=400):
@@ -72,7 +72,7 @@ def test_constant_feature_gets_zero_weight():
     assert path.sd[1] == 0
 
 
-def test_grouped_spark_fit_matches_local_and_mllib(spark):
+def test_grouped_spark_fit_matches_local(spark):
     X, n, c = _data(groups=50)
     rows = []
     for x, ni, ci in zip(X, n.astype(int), c.astype(int)):
@@ -84,9 +84,12 @@ def test_grouped_spark_fit_matches_local_and_mllib(spark):
     for k in (0, 99):
         assert abs(grouped[k]["intercept"] - local.points[k].intercept) < 1e-9
         assert abs(grouped[k]["deviance"] - local.points[k].deviance) < 1e-12
-    # The distributed fallback solves the same problem at each penalty.
-    few = glm.fit_path(X, n, c, n_lambda=3)
-    dist = {r["k"]: r for r in fit_path_distributed(df, "seg", "all", n_lambda=3).collect()}
-    for k in range(3):
-        assert abs(dist[k]["intercept"] - few.points[k].intercept) < 1e-5
-        assert abs(dist[k]["deviance"] - few.points[k].deviance) < 1e-8
+
+
+def test_weak_signals_on_huge_segments_choose_the_last_penalty():
+    X, n, c = _data(groups=50)
+    n = n * 1e8
+    rng = np.random.default_rng(1)
+    c = np.round(n * (0.01 + 1e-7 * rng.random(len(n))))
+    path = glm.fit_path(X, n, c)
+    assert path.lam_max > 0 and path.chosen() == len(path.points) - 1

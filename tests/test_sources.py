@@ -4,7 +4,7 @@ missing days."""
 import os
 import tempfile
 
-from ctrkit.sources.log_lines import read_log_folders
+from ctrkit.sources.log_lines import read_log_folders, restrict_days
 
 
 def test_day_folders_keep_every_line(spark):
@@ -29,3 +29,10 @@ def test_day_folders_keep_every_line(spark):
         ("implog/2024010900/b.txt", 2, "\r"),
         ("implog/2024010900/b.txt", 3, "y,2"),
     ]
+
+
+def test_day_range_reaches_the_scan(spark, small_dir, capsys):
+    lines = restrict_days(spark.read.parquet(f"{small_dir}/imp_log_lines.parquet"), ("2024-01-08", "2024-01-22"))
+    lines.explain()
+    pushed = capsys.readouterr().out.split("PushedFilters:")[1]
+    assert "GreaterThanOrEqual(src_file,implog/20240108)" in pushed
