@@ -36,6 +36,6 @@ def decode_documents(encoded: DataFrame, ranks_path: str, ids_col: str = "ids")
     def make():
         with open(ranks_path, "rb") as lines:
             tokens = {rank: token for token, rank in read_ranks(lines).items()}
-        return lambda rows: [("".join(decode_stream(ids or [], tokens)),) for ids in rows]
+        return lambda rows: [("".join(decode_stream([] if ids is None else ids.tolist(), tokens)),) for ids in rows]
 
     return map_column(encoded, ids_col, make, "text string")

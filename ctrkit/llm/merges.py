@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import regex
 
 NEVER = 1 << 62
 FLUSH_BYTES = 4096  # of a long piece, after which settled tokens are written
+LONG_PIECE = 100  # characters, from which a piece is not remembered
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -27,6 +29,19 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Moves(dict):
+    """The next state and the token that ends, by state + byte. States are numbered
+    in steps of 256. A move is made when first needed."""
+
+    def __init__(self, make: Callable[[int], tuple[int, int]]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: int) -> tuple[int, int]:
+        move = self[key] = self.make(key)
+        return move
+
+
 class MergeTransducer:
     """Encodes pieces by merge ranks; a token's rank is its id."""
 
@@ -52,7 +67,7 @@ class MergeTransducer:
     def _forget(self) -> None:
         start = ((0, -1),)
         self.states, self.numbers = [start], {start: 0}
-        self.moves: list[dict[int, tuple[int, int]]] = [{}]
+        self.moves = Moves(self._move)
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None if merging never makes it."""
@@ -96,10 +111,10 @@ class MergeTransducer:
                         return False
         return True
 
-    def _move(self, number: int, byte: int) -> tuple[int, int]:
-        """The next state and the token that ends with this byte."""
-        after, ended = [], -1
-        for node, last in self.states[number]:
+    def _move(self, key: int) -> tuple[int, int]:
+        """The next state and the token that ends with the key's byte."""
+        after, ended, byte = [], -1, key & 255
+        for node, last in self.states[key >> 8]:
             node = self.trie[node].get(byte)
             if node is None:
                 continue
@@ -109,12 +124,11 @@ class MergeTransducer:
             if self.trie[node]:
                 after.append((node, last))
         state = (*after, (0, ended))
-        if state not in self.numbers:
-            self.numbers[state] = len(self.states)
+        number = self.numbers.get(state)
+        if number is None:
+            number = self.numbers[state] = len(self.states) << 8
             self.states.append(state)
-            self.moves.append({})
-        self.moves[number][byte] = move = (self.numbers[state], ended)
-        return move
+        return number, ended
 
     def _back(self, ends: list[int], at: int) -> list[int]:
         """The tokens before a place, last first."""
@@ -132,20 +146,21 @@ class MergeTransducer:
             self._forget()
         out: list[int] = []
         ends: list[int] = []
-        number, moves = 0, self.moves
-        for byte in piece:
-            number, token = moves[number].get(byte) or self._move(number, byte)
-            ends.append(token)
-            if len(ends) >= FLUSH_BYTES:
-                settled = self._settled(ends, number)
+        state, moves = 0, self.moves
+        for at in range(0, len(piece), FLUSH_BYTES):
+            if at:
+                settled = self._settled(ends, state)
                 out += settled
                 del ends[:sum(self.sizes[token] for token in settled)]
+            for byte in piece[at:at + FLUSH_BYTES]:
+                state, token = moves[state + byte]
+                ends.append(token)
         return out + self._back(ends, len(ends))[::-1]
 
-    def _settled(self, ends: list[int], number: int) -> list[int]:
+    def _settled(self, ends: list[int], state: int) -> list[int]:
         """The first tokens that every place of the state leads back to."""
         paths = [self._back(ends, len(ends) - self.depth[node])[::-1]
-                 for node, _ in self.states[number]]
+                 for node, _ in self.states[state >> 8]]
         shared = 0
         for tokens in zip(*paths):
             if len(set(tokens)) > 1:
@@ -155,14 +170,19 @@ class MergeTransducer:
 
 
 class PieceEncoder:
-    """Splits a text by a pattern and encodes each match by itself."""
+    """Splits a text by a pattern and encodes each match by itself. Matches met
+    lately are remembered, but for long ones."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, remembered: int = 300_000):
         self.transducer, self.pattern = MergeTransducer(ranks), regex.compile(pattern)
+        self._known = lru_cache(remembered)(self._encode)
+
+    def _encode(self, piece: str) -> tuple[int, ...]:
+        return tuple(self.transducer.encode(piece.encode()))
 
     def encode(self, text: str) -> list[int]:
         return [token for piece in self.pattern.findall(text)
-                for token in self.transducer.encode(piece.encode())]
+                for token in (self._known if len(piece) < LONG_PIECE else self._encode)(piece)]
 
 
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], at_once: int = 4096) -> Iterator[str]:

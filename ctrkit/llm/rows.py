@@ -12,11 +12,20 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 500
 
 
+def _values(column: pa.Array) -> list:
+    """The column's values; lists of numbers stay packed as NumPy arrays."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)):
+        return column.to_pylist()
+    numbers, starts = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    return [numbers[a:b] if valid else None
+            for a, b, valid in zip(starts, starts[1:], column.is_valid().to_pylist())]
+
+
 def map_column(df: DataFrame, columns: str | list[str], make: Callable[[], Callable], schema: str) -> DataFrame:
     """The frame without ``columns``, with the function's results in their place.
 
     ``make`` builds the function inside the worker. The function takes a list of
-    values for each column and returns one tuple per row; ``schema`` names the
+    values for each column (lists of integers as NumPy arrays) and returns one tuple per row; ``schema`` names the
     tuples' members.
     """
     columns = [columns] if isinstance(columns, str) else columns
@@ -31,7 +40,7 @@ def map_column(df: DataFrame, columns: str | list[str], make: Callable[[], Calla
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                values = [column.to_pylist() for column in part.columns[len(kept):]]
+                values = [_values(column) for column in part.columns[len(kept):]]
                 results = zip(*function(*values), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     part.columns[:len(kept)] + [pa.array(column, kind.type) for column, kind in

@@ -34,12 +34,13 @@ class UnitCache:
     def ids_of(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids; null counts as empty."""
         split = [UNIT.findall(text or "") for text in texts]
-        wanted = set().union(*split)
-        wanted.difference_update(self.new)
-        for unit in wanted & self.old.keys():
-            self.new[unit] = self.old[unit]
-            wanted.discard(unit)
-        missing = list(wanted)
+        missing = []
+        for unit in set().union(*split):
+            if unit not in self.new:
+                if unit in self.old:
+                    self.new[unit] = self.old[unit]
+                else:
+                    missing.append(unit)
         for unit, ids in zip(missing, self.encode_many(missing), strict=True):
             self.new[unit] = np.array(ids, np.uint32).tobytes()
         out = [np.frombuffer(b"".join(map(self.new.__getitem__, units)), np.uint32)
