@@ -1,52 +1,102 @@
 """Batch ingest of landed log lines into the impression table.
 
-Physically one table, partitioned by day, with one row per current line:
-the typed impression columns for a valid line, or ``reject_reason`` and the
-raw text for a rejected one. ``impressions`` and ``quarantine`` are its two
-halves. A run decodes the current copy of every line of the days it
-touches and replaces exactly those day partitions (dynamic partition
-overwrite), so:
-
-- a re-delivered file replaces its earlier copy (an upsert by ``imp_id``,
-  since a day holds every current line of that day);
-- a line whose later copy is valid leaves the quarantine, even when its day
-  has no rejects left: every touched day still has rows, so its partition is
-  always rewritten;
-- a rerun gives the same rows, and a stopped run leaves the previous rows:
-  partitions are swapped in only when the job commits.
+One table with one row per current line: the typed impression columns for a
+valid line, or ``reject_reason`` and the raw text for a rejected one.
+``impressions`` and ``quarantine`` are its two halves.
+
+A run merges the lines it is given with the stored rows of the days they
+belong to and keeps the latest copy of each line (an upsert by ``imp_id``), so
+files may arrive one by one, in any order, and again. The merged days go to a
+new version folder. Its ``_days.json`` names the version that holds each day
+of the whole table, and a marker publishes it. Until then readers see the
+earlier state, so a stopped run changes nothing and can be repeated.
+
+One run at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrkit.functions.logline import day_of_source
 from ctrkit.operators.ingest import IMPRESSION_COLUMNS, decoded_current
+from ctrkit.sources import files
+from ctrkit.sources.log_lines import restrict_days
+
+STORED = ("imp_id string, src_file string, line_no bigint, landed_at timestamp, reject_reason string, "
+          "name string, cat string, subcat string, age int, gender int, geo int, clk int, line string, day date")
+DAYS_FILE = "_days.json"
+REJECTS = "_reject_counts"
+
+
+def _day_versions(spark: SparkSession, table_root: str) -> dict[str, str]:
+    """The version folder that holds each day folder of the published table."""
+    version = files.latest(spark, table_root)
+    return json.loads(files.read_small_text(spark, f"{version}/{DAYS_FILE}")) if version else {}
+
 
-TABLE = "current_lines"
+def _read_days(spark: SparkSession, table_root: str, versions: dict[str, str]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], STORED)
+    root = table_root.rstrip("/")
+    return (spark.read.schema(STORED).option("basePath", root)
+            .parquet(*(f"{root}/{version}/{day}" for day, version in versions.items()))
+            .drop("version"))
+
+
+def _touched_days(lines: DataFrame, days: tuple | None) -> set[str]:
+    """Day folders that the lines belong to; reads the file names only."""
+    found = restrict_days(lines, days).select(day_of_source(F.col("src_file")).alias("day")).distinct()
+    return {f"day={row.day or '__HIVE_DEFAULT_PARTITION__'}" for row in found.collect()}
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, table_root: str,
                days: tuple | None = None) -> None:
-    """Ingest ``lines`` (optionally only ``days``) into ``table_root``."""
-    (decoded_current(lines, days, rejected_text=True)
-     .select(*IMPRESSION_COLUMNS, "reject_reason", "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{table_root.rstrip('/')}/{TABLE}"))
+    """Upsert ``lines`` (optionally only those of ``days``) into the table at ``table_root``."""
+    columns = spark.createDataFrame([], STORED).columns
+    rows = decoded_current(lines, days, rejected_text=True).select(*columns)
+    versions = _day_versions(spark, table_root)
+    touched = _touched_days(lines, days) if versions else set()
+    stored = {day: version for day, version in versions.items() if day in touched}
+    if stored:
+        rows = (rows.union(_read_days(spark, table_root, stored).select(*columns))
+                .groupBy("src_file", "line_no")
+                .agg(F.max_by(F.struct(*columns), "landed_at").alias("r")).select("r.*"))
+    path = files.new_version(table_root, "version=run")
+    # Rows of a day come together, split by size, so files follow the data and not the tasks.
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    name = path.split("/")[-1]
+    versions |= {day: name for day in files.list_names(spark, path) if day.startswith("day=")}
+    _reject_counts(_read_days(spark, table_root, versions)).coalesce(1).write.parquet(f"{path}/{REJECTS}")
+    files.write_small_text(spark, f"{path}/{DAYS_FILE}", json.dumps(versions))
+    files.publish(spark, table_root, path)
+
+
+def _read_table(spark: SparkSession, table_root: str) -> DataFrame:
+    return _read_days(spark, table_root, _day_versions(spark, table_root))
 
 
 def read_impressions(spark: SparkSession, table_root: str) -> DataFrame:
-    t = spark.read.parquet(f"{table_root.rstrip('/')}/{TABLE}")
-    return t.where(F.col("reject_reason").isNull()).select(*IMPRESSION_COLUMNS)
+    return (_read_table(spark, table_root).where(F.col("reject_reason").isNull())
+            .select(*IMPRESSION_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
-    t = spark.read.parquet(f"{table_root.rstrip('/')}/{TABLE}")
-    return (t.where(F.col("reject_reason").isNotNull())
+    return (_read_table(spark, table_root).where(F.col("reject_reason").isNotNull())
             .select("imp_id", "day", "reject_reason", "line"))
 
 
-def reject_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """Rejected lines per day and reason, from the table as it stands."""
-    return (read_quarantine(spark, table_root)
+def _reject_counts(rows: DataFrame) -> DataFrame:
+    return (rows.where(F.col("reject_reason").isNotNull())
             .groupBy("day", "reject_reason").agg(F.count(F.lit(1)).alias("n_lines")))
+
+
+def read_reject_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Rejected lines per day and reason, as the last run wrote them."""
+    version = files.latest(spark, table_root)
+    if version is None:
+        return _reject_counts(_read_table(spark, table_root))
+    return spark.read.parquet(f"{version}/{REJECTS}")
