@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ctrkit.functions import logline as L
+from ctrkit.operators.joins import checked_broadcast
 from ctrkit.sources.log_lines import current_lines
 
 IMPRESSION_COLUMNS = ["imp_id", "day", "name", "cat", "subcat", "age", "gender", "geo", "clk"]
+MAX_FILES_BROADCAST = 500_000  # file names with two times each, about 100 bytes a row
 
 
 def _record_fields(line, base: int = 1, rejected_text: bool = False) -> list:
@@ -159,9 +161,9 @@ def redelivery_report(lines: DataFrame) -> DataFrame:
     from the first.
 
     A landing is a distinct (src_file, landed_at): a map-side-combined
-    distinct that leaves one row per landing. Only lines of re-delivered
-    files are then compared, so the log text never crosses a shuffle in
-    full.
+    distinct that leaves one row per landing. The short list of re-delivered
+    files is broadcast if its counted size allows, so only their lines cross a
+    shuffle.
     """
     landings = lines.select("src_file", "landed_at").distinct()
     files = (landings.groupBy("src_file")
@@ -169,6 +171,7 @@ def redelivery_report(lines: DataFrame) -> DataFrame:
                   F.min("landed_at").alias("first_landed_at"),
                   F.max("landed_at").alias("last_landed_at"))
              .where(F.col("n_landings") >= 2))
+    files = checked_broadcast(files, MAX_FILES_BROADCAST)
     multi = (lines.join(files.select("src_file", "first_landed_at", "last_landed_at"), "src_file")
              .where((F.col("landed_at") == F.col("first_landed_at"))
                     | (F.col("landed_at") == F.col("last_landed_at")))
