@@ -54,8 +54,12 @@ def scan_impression_logs(spark: SparkSession, root: str) -> DataFrame:
     return scan_fields(landed(spark, root), TRAIN_DAYS)
 
 
-def validate_log_records(spark: SparkSession, root: str) -> DataFrame:
-    return ING.validate_records(landed(spark, root))
+def validate_log_records(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Whether each current line is valid. Rejected lines go to a quarantine table at
+    ``rejects``, a new folder (default: one under the checkpoint folder)."""
+    lines = landed(spark, root)
+    ING.quarantine(lines).write.parquet(rejects or scratch_path(spark, "quarantine"))
+    return ING.validate_records(lines)
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +116,12 @@ def keep_clicked_products(spark: SparkSession, root: str) -> DataFrame:
     return rates.keep_clicked_products(impressions(spark, root, TRAIN_DAYS))
 
 
-def distinct_subcategories(spark: SparkSession, root: str) -> DataFrame:
-    return rates.distinct_subcategories(keep_clicked_products(spark, root))
+def distinct_subcategories(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Subcategories of clicked products, also written as plain text lines to
+    ``path``, a new folder (default: one under the checkpoint folder)."""
+    found = materialize(rates.distinct_subcategories(keep_clicked_products(spark, root)))
+    files.write_lines(found, found.columns[0], path or scratch_path(spark, "subcategories"))
+    return found
 
 
 def _ctr_table(spark, root, table):
