@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrkit.llm.blocked_names import blocked_names
 from ctrkit.llm.byte_pairs import decode_documents, encode_documents
 from ctrkit.llm.dedup import near_duplicates
 from ctrkit.llm.licenses import license_report
@@ -22,7 +23,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_ID = 2
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
-BLOCKED_NAMES = ["cheap-pills", "spam-farm"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,7 +61,7 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages may be used by their address."""
     return judge_urls(_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, "rule string, verdict string"),
-                      spark.createDataFrame([(name,) for name in BLOCKED_NAMES], "key string"))
+                      spark.createDataFrame([(name,) for name in blocked_names()], "key string"))
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,8 +97,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_names: DataFrame,
     the verdict is block or allow. A rule fits its host and all subdomains if the
     url's path starts with the rule's; the longest fitting rule decides. Where no
     rule fits, ``rule`` is null and a url is blocked if any dot-separated name in
-    its host is among ``blocked_names`` (key). Urls that are null or have no
-    ``://`` have an empty host and are allowed. Repeated rows stay repeated.
+    its host, or any whole words of a hyphenated name, are among ``blocked_names``
+    (key). Urls that are null or have no ``://`` have an empty host and are
+    allowed. Repeated rows stay repeated.
     """
     rules = rules.select("rule", "verdict", F.split("rule", "/", 2)[0].alias("host"),
                          F.concat(F.lit("/"), F.split("rule", "/", 2)[1]).alias("path"))
@@ -109,7 +110,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_names: DataFrame,
     parts = parts.select("_id", host.alias("host"), path.alias("path"))
     tries = [F.when((F.length("path") >= length) & (F.size(F.split("host", r"\.")) >= names), F.concat(
         F.substring_index("host", ".", -names), F.substring("path", 1, length))) for names, length in shapes]
-    names = F.transform(F.array_distinct(F.split("host", r"\.")), lambda name: F.concat(F.lit("name:"), name))
+    # Likewise the numbers of words that blocked names have.
+    lengths = blocked_names.where("key is not null").select(F.size(F.split("key", "-"))).distinct().collect()
+    words = [F.regexp_extract_all("host", F.lit(rf"(?<![^.-])(?=([^.-]+(?:-[^.-]+){{{n - 1}}})(?![^.-]))"), F.lit(1))
+             for n, in lengths]
+    names = F.transform(F.array_distinct(F.concat(F.split("host", r"\."), *words)),
+                        lambda name: F.concat(F.lit("name:"), name))
     keyed = parts.select("*", F.posexplode(F.concat(
         F.array(F.lit(None).cast("string")), F.array_compact(F.array_distinct(F.array(*tries))), names))
         .alias("_n", "key"))

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ctrkit.llm.blocked_names import blocked_names
 from ctrkit.llm.components import components
 from ctrkit.llm.dedup import near_duplicates
 from ctrkit.llm.licenses import license_report
@@ -102,6 +103,18 @@ def test_urls(spark):
                      (6, "bad.org", "", "block"), (7, "notexample.com", "", "allow")]
 
 
+def test_listed_categories_of_hosts(spark):
+    # Made-up hosts.
+    blocked = ["best-casino-4u.com", "www.free-bets.org", "ads.shop.com", "m.ads-track.net", "xxx-tube.com",
+               "buy.cheap-pills-now.com", "my-link-farm.info", "bet365.com"]
+    allowed = ["essex-casinoroyale.org", "uploads.shop.com", "link.farm.org", "anti-spam.org", "pharmacy.edu", "-.com"]
+    pages = spark.createDataFrame([(host, f"https://{host}/en/1") for host in blocked + allowed], "page_id string, url string")
+    rules = spark.createDataFrame([("net/en/2", "block")], "rule string, verdict string")
+    names = spark.createDataFrame([(name,) for name in blocked_names()], "key string")
+    found = {row.page_id: row.verdict for row in judge_urls(pages, rules, names).collect()}
+    assert found == {**dict.fromkeys(blocked, "block"), **dict.fromkeys(allowed, "allow")}
+
+
 def test_token_files(spark, docs):
     path = scratch_path(spark, "test-tokens")
     write_tokens(docs, tokenizer_file("byte_bpe_50k.json"), path, 2)
