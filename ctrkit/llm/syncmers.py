@@ -18,11 +18,11 @@ K, S = 6, 2
 
 def with_anchors(df: DataFrame, text_col: str, name: str) -> DataFrame:
     """Adds ``name``: the text's anchors as an array of (hash, place), the place
-    in words from 0. A text of fewer than ``K`` words has one anchor, all of it;
-    one without words, or null, has none. Characters of scripts written without
+    in words from 0. A text with words of which no run is chosen, as may happen
+    below 9 words, has one anchor, all of it; one without words, or null, has none. Characters of scripts written without
     spaces count as words."""
     spaced = F.regexp_replace(F.col(text_col), r"([぀-ヿ㐀-鿿가-힯฀-๿])", " $1 ")
-    words, inner = f"_{name}_words", f"_{name}_inner"
+    words, inner, chosen = f"_{name}_words", f"_{name}_inner", f"_{name}_chosen"
     last = K - S  # offset of the last inner run
     hashes = lambda i: F.get(inner, i)
     smallest = lambda i: F.array_min(F.slice(inner, i + 1, last + 1))
@@ -34,11 +34,12 @@ def with_anchors(df: DataFrame, text_col: str, name: str) -> DataFrame:
     return (df.withColumn(words, words_of(spaced))
             .withColumn(inner, F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
                                            lambda word, i: F.xxhash64(F.get(words, i), word)))
-            .withColumn(name, F.when(F.size(words) >= K, F.array_compact(F.transform(
+            .withColumn(chosen, F.array_compact(F.transform(
                 F.slice(inner, 1, F.greatest(F.size(inner) - last, F.lit(0))), anchor)))
+            .withColumn(name, F.when(F.size(chosen) > 0, F.col(chosen))
                 .when(F.size(words) > 0, F.array(F.struct(F.xxhash64(words).alias("hash"), F.lit(0).alias("place"))))
                 .otherwise(F.array().cast("array<struct<hash:bigint,place:int>>")))
-            .drop(words, inner))
+            .drop(words, inner, chosen))
 
 
 def fingerprint(anchors: str) -> Column:

@@ -82,6 +82,15 @@ def test_fingerprints(docs):
     assert found[4].n == found[5].n == 0 and found[7].n == 1
 
 
+def test_short_texts_have_fingerprints(spark):
+    text = lambda name, i, n: " ".join(f"{name}{i}x{n}x{k}" for k in range(n))
+    rows = spark.createDataFrame([(text("a", i, n), text("b", i, n)) for n in (6, 7, 8) for i in range(40)],
+                                 "text string, other string")
+    found = with_anchors(with_anchors(rows, "text", "a"), "other", "b").select(
+        F.size("a").alias("n"), fingerprint("a").alias("f"), likeness("a", "b").alias("near")).collect()
+    assert all(row.n and row.near == 0 for row in found) and len({row.f for row in found}) == len(found)
+
+
 def test_cascade_is_exact(spark):
     universe = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("key"))
     listed = universe.where("key like '%7'")
