@@ -7,8 +7,10 @@ turn's span. If it doesn't begin with the first output, the template rewrites
 history, and the turn says so. Inside the span, the text's place is found by
 rendering the turn with other texts.
 
-Long conversations are cut into runs of turns, each rendered after the last turn
-of the run before, so no task renders a conversation without end.
+A template may be declared local to a turn: what it gives for a turn depends on
+that turn alone. Long conversations are then cut into runs of turns, each rendered
+after the last turn of the run before, so no task renders a conversation without
+end. For all others, every turn is rendered after all that come before it.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ Template = Callable[[list[tuple[str, str]]], str]
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
+def local_to_turn(render: Template) -> Template:
+    """Declares that a template's output for a turn depends on that turn alone."""
+    render.local_to_turn = True
+    return render
+
+
 def escape(text: str) -> str:
     """Adds a bar to every ``<|``, so no control string is left in a text."""
     return re.sub(r"<(\|+)", r"<|\1", text)
@@ -38,6 +46,7 @@ def unescape(text: str) -> str:
     return re.sub(r"<\|(\|+)", r"<\1", text)
 
 
+@local_to_turn
 def marked_turns(turns: list[tuple[str, str]]) -> str:
     """A template that marks each turn's start, role and end."""
     role_of = lambda role: escape(role).replace("\\", "\\\\").replace("\n", "\\n")
@@ -73,14 +82,18 @@ def format_turns(rows: DataFrame, render: Template = marked_turns, id_col: str =
     A conversation's spans in order are its formatted text, unless ``rewrites``.
     Turns stand by number, null first, ties by role and text; repeated rows are
     turns of their own. Null roles and texts count as empty.
+
+    Unless ``render`` is declared ``local_to_turn``, one task renders a whole
+    conversation, in time that grows with the square of its length.
     """
+    local = getattr(render, "local_to_turn", False)
     turns = rows.select(F.col(id_col).alias("conv_id"), F.col(turn_col).alias("_turn"),
                         *(F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in
                           ((role_col, "_role"), (text_col, "_text"))))
     placed = group_positions(turns, "conv_id", ["_turn", "_role", "_text"], "place")
-    run = F.floor((F.col("place") - 1) / RUN)
+    run = F.floor((F.col("place") - 1) / RUN) if local else F.lit(0).cast("bigint")
     # The last turn of a run comes before the next one too.
-    runs = F.when(F.col("place") % RUN == 0, F.array(run, run + 1)).otherwise(F.array(run))
+    runs = F.when(F.lit(local) & (F.col("place") % RUN == 0), F.array(run, run + 1)).otherwise(F.array(run))
 
     def spans(batches):
         schema = pa.schema([batch_field for batch_field in (
@@ -90,7 +103,7 @@ def format_turns(rows: DataFrame, render: Template = marked_turns, id_col: str =
         def rendered(key, rows):
             found = turn_spans([row[1:] for row in rows], render)
             return [(key[0], row[0], *span[:3], row[1] == "assistant", span[3])
-                    for row, span in zip(rows, found) if (row[0] - 1) // RUN == key[1]]
+                    for row, span in zip(rows, found) if not local or (row[0] - 1) // RUN == key[1]]
 
         def packed(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ctrkit.llm.blocked_names import blocked_names
+from ctrkit.llm.chat import format_turns, marked_turns
 from ctrkit.llm.components import components
 from ctrkit.llm.dedup import near_duplicates
 from ctrkit.llm.licenses import license_report
@@ -124,6 +125,28 @@ def test_listed_categories_of_hosts(spark):
     assert found == {**dict.fromkeys(blocked, "block"), **dict.fromkeys(allowed, "allow")}
 
 
+def test_templates_see_the_whole_conversation(spark):
+    # Made-up turns.
+    turns = [("user" if i % 2 == 0 else "assistant", f"text {i}") for i in range(70)]
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)],
+                                 "conv_id bigint, turn int, role string, text string")
+
+    def numbered(turns):
+        if turns[0][0] != "user":
+            raise ValueError("a user speaks first")
+        return "".join(f"[Round {i // 2 + 1}] {role}: {text}\n" for i, (role, text) in enumerate(turns))
+
+    def first_text_last(turns):
+        return "".join(text for _, text in turns) + (turns[0][1] if len(turns) > 40 else "")
+
+    for render in (numbered, marked_turns):
+        found = format_turns(rows, render).orderBy("place").collect()
+        assert "".join(row.span for row in found) == render(turns)
+        assert [row.span[row.begin:row.stop] for row in found] == [text for _, text in turns]
+    found = format_turns(rows, first_text_last).where("rewrites").orderBy("place").collect()
+    assert [row.place for row in found] == list(range(42, 71))
+
+
 def test_token_files(spark, docs):
     path = scratch_path(spark, "test-tokens")
     write_tokens(docs, tokenizer_file("byte_bpe_50k.json"), path, 2)
