@@ -52,7 +52,8 @@ def _rule(rank: int, label: str, needs: str, expression: str) -> Rule:
 @cache
 def signature_rules() -> tuple[Rule, ...]:
     """All rules in order of rank. Each named licence has three: its tag in a
-    source file, a sentence that grants it, and its name alone."""
+    source file, a sentence that grants it, and its name alone, unless that is a
+    plain phrase."""
     def lines(table: str) -> list[list[str]]:
         return [line.split(" | ") for line in table.strip().splitlines()]
 
@@ -71,7 +72,8 @@ def signature_rules() -> tuple[Rule, ...]:
                            rf"spdx license identifier {tag}(?: only| or later)?"))
         rules.append(_rule(GRANT, label, needs, rf"(?:licensed|released|distributed|available) under "
                            rf"(?:the )?(?:terms of )?(?:the )?{name}"))
-        rules.append(_rule(NAME, label, needs, name))
+        if name not in data.PHRASES:
+            rules.append(_rule(NAME, label, needs, name))
     rules += [_rule(PHRASE, label, phrase, phrase) for phrase, label in data.PHRASES.items()]
     return tuple(sorted(rules, key=lambda rule: rule.rank))
 

@@ -3,13 +3,14 @@
 import base64
 import os
 import random
+from re import _parser
 
 import numpy as np
 import pytest
 import tiktoken
 
 from ctrkit.llm.chat import escape, marked_turns, read_turn, turn_spans, unescape
-from ctrkit.llm.licenses import scan, signature_rules
+from ctrkit.llm.licenses import GRANT, NAME, TAG, scan, signature_rules
 from ctrkit.llm.merges import PieceEncoder, decode_stream, read_ranks
 from ctrkit.llm.queries import SPLIT_PATTERN
 from ctrkit.llm.range_coder import FrequencyTable, decode_block, encode_block
@@ -91,6 +92,42 @@ def test_licence_rules_and_suppression():
     assert scan(None) == (0, []) == scan("")
 
 
+def samples(parts):
+    """Texts that match a parsed expression, with every alternative and each option taken and left."""
+    texts = [""]
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                found = [chr(value)]
+            case "IN":
+                found = [chr(x) if str(k) == "LITERAL" else "x" for k, x in value]
+            case "SUBPATTERN":
+                found = samples(value[3])
+            case "BRANCH":
+                found = [text for branch in value[1] for text in samples(branch)]
+            case "MAX_REPEAT":
+                found = [text * n for n in {value[0], min(value[0] + 1, value[1])} for text in samples(value[2])]
+            case "ASSERT_NOT":
+                found = [""]
+        texts = [a + b for a in texts for b in found]
+    return texts
+
+
+def test_licence_rules_try_all_that_they_match():
+    for rule in signature_rules():
+        for text in samples(_parser.parse(rule.expression.pattern)):
+            assert rule.expression.search(text.encode()) and rule.needs <= set(text.encode().split()), text
+
+
+@pytest.mark.parametrize("text, label, rank", [
+    ("SPDX-License-Identifier: MIT", "mit", TAG), ("Licensed under the MIT License.", "mit", GRANT),
+    ("GNU General Public License v2", "gpl-2.0", NAME), ("GNU General Public License, v3.0", "gpl-3.0", NAME),
+    ("Apache License v2.0", "apache-2.0", NAME), ("GPL v3", "gpl-3.0", NAME), ("Modified BSD License", "bsd-3-clause", NAME),
+    ("CreativeML OpenRAIL-M license", "open-rail", NAME)])
+def test_short_licence_mentions(text, label, rank):
+    assert (label, rank) in [(x.label, x.rank) for x in scan(text)[1] if x.kept]
+
+
 def test_min_max_bands_find_similar_sets():
     rng = random.Random(3)
     words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
