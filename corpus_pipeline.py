@@ -13,23 +13,41 @@ from ctrkit.llm.queries import encode_table
 from ctrkit.session import scratch_path
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, a hash of all columns: the same for equal rows only, and never
+    null, whatever the row's id is."""
+    nulls = (F.col(name).isNull() for name in docs.columns)
+    return docs.withColumn("_row", F.xxhash64(*docs.columns, *nulls))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the quality rules."""
-    kept = judge(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents that pass the quality rules. Equal rows have the same verdict."""
+    rows = with_row_key(docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").join(rows.select("doc_id", "_row"), "doc_id")
+    kept = judge(rows, labels, id_col="_row").where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies, that with the smallest id; rows
+    without an id come last. Of equal rows one stays."""
+    rows = with_row_key(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return (rows.join(kept.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"])
+            .select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, each as often as it is taken."""
-    times = mix(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(docs.columns))
+    """The documents that the mix takes, each as often as it is taken. Equal rows
+    are taken as often as the mix takes all of them together."""
+    rows = with_row_key(docs)
+    times = (mix(rows, id_col="_row").where("taken > 0").groupBy("_row")
+             .agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("_times")))
+    return (rows.dropDuplicates(["_row"]).join(times, "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

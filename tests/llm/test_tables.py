@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates, drop_poor_documents, mix_sources, with_row_key
 from ctrkit.llm.blocked_names import blocked_names
 from ctrkit.llm.chat import format_turns, marked_turns
 from ctrkit.llm.components import components
@@ -147,6 +148,20 @@ def test_templates_see_the_whole_conversation(spark):
     assert [row.place for row in found] == list(range(42, 71))
 
 
+def test_pipeline_stages_keep_rows_without_id_and_repeated_rows(spark, tmp_path):
+    # Made-up documents: one without an id, one that stands three times.
+    other = " ".join(f"y{i}" for i in range(200))
+    rows = [(None, BASE, "a"), *[(7, other, "b")] * 3, (8, other + " end", "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = lambda stage: collections.Counter(map(tuple, stage(spark, docs, str(tmp_path)).collect()))
+    assert found(drop_poor_documents) == collections.Counter(rows)
+    assert found(drop_near_duplicates) == collections.Counter([rows[0], rows[1]])
+    taken = sum(row.taken // row["size"] for row in mix(with_row_key(docs), id_col="_row").collect())
+    mixed = found(mix_sources)
+    assert sum(mixed.values()) == taken and mixed[rows[0]] > 0
+
+
 def test_token_files(spark, docs):
     path = scratch_path(spark, "test-tokens")
     write_tokens(docs, tokenizer_file("byte_bpe_50k.json"), path, 2)
