@@ -16,6 +16,7 @@ from ctrkit.llm.quality import judge
 from ctrkit.llm.token_counts import count_tokens
 from ctrkit.llm.token_files import read_tokens, write_tokens
 from ctrkit.llm.url_filters import judge_urls
+from ctrkit.llm.vector_codes import compress_vectors
 from ctrkit.session import scratch_path
 
 # How the tokenizer with the rank file below splits texts.
@@ -87,3 +88,8 @@ def encode_table(docs: DataFrame) -> DataFrame:
 def encode_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-pair ids of every document and a proof that they decode to its text."""
     return encode_table(_table(spark, folder, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in four bytes, and how much each code is off."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
