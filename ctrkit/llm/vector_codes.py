@@ -35,14 +35,15 @@ class CellLists:
         self.lists: dict[bytes, np.ndarray] = {}
 
     def _make(self, cells: np.ndarray) -> list[np.ndarray]:
-        low = cells * self.width
         least = np.zeros((len(cells), len(self.codebook)), np.int64)
         greatest = np.zeros_like(least)
-        for start, entry in zip(low.T, self.codebook.T):
-            to_low, to_high = entry[None, :] - start[:, None], entry[None, :] - start[:, None] - self.width + 1
+        for column, entry in zip(cells.T, self.codebook.T):
+            found, which = np.unique(column, return_inverse=True)  # few sides are shared by many cells
+            to_low = entry[None, :] - found[:, None] * self.width
+            to_high = to_low - self.width + 1
             outside = np.where(to_low < 0, to_low, np.maximum(to_high, 0))
-            least += outside * outside
-            greatest += np.maximum(to_low * to_low, to_high * to_high)
+            least += (outside * outside)[which]
+            greatest += np.maximum(to_low * to_low, to_high * to_high)[which]
         return [np.flatnonzero(row) for row in least <= greatest.min(1)[:, None]]
 
     def of(self, parts: np.ndarray) -> list[np.ndarray]:
