@@ -17,6 +17,7 @@ from ctrkit.llm.token_counts import count_tokens
 from ctrkit.llm.token_files import read_tokens, write_tokens
 from ctrkit.llm.url_filters import judge_urls
 from ctrkit.llm.vector_codes import compress_vectors
+from ctrkit.llm.web_archives import read_archives, write_archives
 from ctrkit.session import scratch_path
 
 # How the tokenizer with the rank file below splits texts.
@@ -93,3 +94,13 @@ def encode_all_documents(spark: SparkSession, folder: str) -> DataFrame:
 def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding in four bytes, and how much each code is off."""
     return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back: what became of each payload."""
+    path = scratch_path(spark, "web-archives")
+    write_archives(_table(spark, folder, "pages"), path)
+    digest = F.when(F.col("payload").isNull(), F.col("payload_digest")).otherwise(F.sha1("payload"))
+    return read_archives(spark, path).select(
+        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", digest.alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
