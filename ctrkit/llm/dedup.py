@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ctrkit.llm.components import components
 from ctrkit.llm.rows import map_column, map_texts
@@ -101,6 +102,12 @@ def _across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, bands
         first = keys[x, shared.argmax(1)] == band
         return [(min(a, b), max(a, b)) for a, b in zip(ids[x[first]].tolist(), ids[y[first]].tolist())]
 
+    kind = sets.schema["doc_id"].dataType
+    arrow = to_arrow_type(kind)
+
+    def batch_of(found):
+        return pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], arrow) for i in (0, 1)], ["a", "b"])
+
     def run(batches):
         key, group = None, []
         for batch in batches:
@@ -110,15 +117,11 @@ def _across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, bands
                     out += pairs(key, group) if group else []
                     key, group = at, []
                 group.append((a, b, c, d, e))
-            yield _pairs_batch(out)
-        yield _pairs_batch(pairs(key, group) if group else [])
+            yield batch_of(out)
+        yield batch_of(pairs(key, group) if group else [])
 
     return (placed.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-            .mapInArrow(run, "a bigint, b bigint"))
-
-
-def _pairs_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+            .mapInArrow(run, f"a {kind.simpleString()}, b {kind.simpleString()}"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -127,9 +130,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Two documents are linked if 100 * shared shingles >= ``percent`` * all shingles of
     both. Texts without words, or null, are linked with nothing. Rows with a null id
-    are kept and never linked; repeated ids count as one document for links.
+    are kept and never linked; repeated ids count as one document for links. Ids are
+    whole numbers or strings.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    text_ids = docs.schema["doc_id"].dataType.simpleString() == "string"
+    docs = docs.select(F.col("doc_id").cast("string" if text_ids else "bigint").alias("doc_id"), "text")
     signed = materialize(_signatures(docs))
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")))

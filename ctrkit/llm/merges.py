@@ -15,13 +15,12 @@ from __future__ import annotations
 import base64
 import codecs
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import regex
 
 NEVER = 1 << 62
 FLUSH_BYTES = 4096  # of a long piece, after which settled tokens are written
-LONG_PIECE = 100  # characters, from which a piece is not remembered
+MOVES_KEPT = 400_000  # about 120 MB with their states
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -29,6 +28,11 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _place(node: int, last: int) -> int:
+    """A node of the trie and the token before it, in one number: states hold many."""
+    return node << 32 | last + 1
+
+
 class Moves(dict):
     """The next state and the token that ends, by state + byte. States are numbered
     in steps of 256. A move is made when first needed."""
@@ -45,8 +49,8 @@ class Moves(dict):
 class MergeTransducer:
     """Encodes pieces by merge ranks; a token's rank is its id."""
 
-    def __init__(self, ranks: dict[bytes, int], state_limit: int = 150_000):
-        self.ranks, self.state_limit = ranks, state_limit
+    def __init__(self, ranks: dict[bytes, int], moves_kept: int = MOVES_KEPT):
+        self.ranks, self.moves_kept = ranks, moves_kept
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.trie: list[dict[int, int]] = [{}]
@@ -65,7 +69,7 @@ class MergeTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = ((0, -1),)
+        start = (_place(0, -1),)
         self.states, self.numbers = [start], {start: 0}
         self.moves = Moves(self._move)
 
@@ -114,16 +118,16 @@ class MergeTransducer:
     def _move(self, key: int) -> tuple[int, int]:
         """The next state and the token that ends with the key's byte."""
         after, ended, byte = [], -1, key & 255
-        for node, last in self.states[key >> 8]:
-            node = self.trie[node].get(byte)
+        for place in self.states[key >> 8]:
+            node, last = self.trie[place >> 32].get(byte), (place & 0xFFFFFFFF) - 1
             if node is None:
                 continue
             token = self.token_at.get(node)
             if ended < 0 and token is not None and self.adjacent(last, token):
                 ended = token
             if self.trie[node]:
-                after.append((node, last))
-        state = (*after, (0, ended))
+                after.append(_place(node, last))
+        state = (*after, _place(0, ended))
         number = self.numbers.get(state)
         if number is None:
             number = self.numbers[state] = len(self.states) << 8
@@ -142,7 +146,7 @@ class MergeTransducer:
         """Ids of one piece. A piece that is itself a token gives that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > self.state_limit:
+        if len(self.moves) > self.moves_kept:
             self._forget()
         out: list[int] = []
         ends: list[int] = []
@@ -159,8 +163,8 @@ class MergeTransducer:
 
     def _settled(self, ends: list[int], state: int) -> list[int]:
         """The first tokens that every place of the state leads back to."""
-        paths = [self._back(ends, len(ends) - self.depth[node])[::-1]
-                 for node, _ in self.states[state >> 8]]
+        paths = [self._back(ends, len(ends) - self.depth[place >> 32])[::-1]
+                 for place in self.states[state >> 8]]
         shared = 0
         for tokens in zip(*paths):
             if len(set(tokens)) > 1:
@@ -170,19 +174,13 @@ class MergeTransducer:
 
 
 class PieceEncoder:
-    """Splits a text by a pattern and encodes each match by itself. Matches met
-    lately are remembered, but for long ones."""
+    """Splits a text by a pattern and encodes each match by itself."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, remembered: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.transducer, self.pattern = MergeTransducer(ranks), regex.compile(pattern)
-        self._known = lru_cache(remembered)(self._encode)
-
-    def _encode(self, piece: str) -> tuple[int, ...]:
-        return tuple(self.transducer.encode(piece.encode()))
 
     def encode(self, text: str) -> list[int]:
-        return [token for piece in self.pattern.findall(text)
-                for token in (self._known if len(piece) < LONG_PIECE else self._encode)(piece)]
+        return [token for piece in self.pattern.findall(text) for token in self.transducer.encode(piece.encode())]
 
 
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], at_once: int = 4096) -> Iterator[str]:

@@ -77,20 +77,23 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_table(docs: DataFrame) -> DataFrame:
-    """Number and digest of each document's ids, and the digest of their decoded text."""
+    """Each document's ids, and the digest of the text that they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = encode_documents(docs, ranks, SPLIT_PATTERN).select(
+    encoded = encode_documents(docs, ranks, SPLIT_PATTERN).withColumn("_again", F.col("ids"))
+    return decode_documents(encoded, ranks, "_again").select(
+        "doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def encode_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-pair ids, and the digest of their decoded text."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = encode_documents(_table(spark, folder, "documents"), ranks, SPLIT_PATTERN).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
     return decode_documents(encoded, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
-def encode_all_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Byte-pair ids of every document and a proof that they decode to its text."""
-    return encode_table(_table(spark, folder, "documents"))
-
-
 def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding in four bytes, and how much each code is off."""
     return compress_vectors(_table(spark, folder, "embeddings"))

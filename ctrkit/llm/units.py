@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -19,35 +20,74 @@ UNIT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _PROBE = "It's  a test,\n\nisn't it?\t 12 cafés   naïve　漢字 x\n y  "
 
 
+CACHE_BYTES = 64 << 20
+ENTRY_BYTES = 200  # what an entry takes besides its characters and ids, about
+LONG_UNIT = 100  # characters, from which a unit is not remembered
+CHARACTERS_AT_ONCE = 1 << 20
+
+
 class UnitCache:
     """Packed 32-bit ids of units, encoded on first use.
 
-    Entries live in two generations. When the newer one is full, it replaces
-    the older one, so memory is bounded and frequent units stay.
+    Entries live in two generations. When the newer one has taken half of the
+    allowed bytes, it replaces the older one, so memory is bounded and frequent
+    units stay. Long texts are split and encoded part by part.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
-        self.encode_many, self.limit = encode_many, limit
+    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], allowed: int = CACHE_BYTES):
+        self.encode_many, self.allowed = encode_many, allowed
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        self.taken = 0
 
     def ids_of(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids; null counts as empty."""
-        split = [UNIT.findall(text or "") for text in texts]
-        missing = []
-        for unit in set().union(*split):
-            if unit not in self.new:
+        found: list[list[bytes]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for place, text in enumerate(texts):
+            for units in _runs(text or ""):
+                waiting.append((place, units))
+                size += sum(map(len, units))
+                if size >= CHARACTERS_AT_ONCE:
+                    self._encode(waiting, found)
+                    waiting, size = [], 0
+        self._encode(waiting, found)
+        return [np.frombuffer(b"".join(parts), np.uint32) for parts in found]
+
+    def _encode(self, waiting: list[tuple[int, list[str]]], found: list[list[bytes]]) -> None:
+        """Adds the ids of each run of units to its text's."""
+        known, missing = {}, []
+        for unit in set().union(*(units for _, units in waiting)):
+            ids = self.new.get(unit)
+            if ids is None:
                 if unit in self.old:
-                    self.new[unit] = self.old[unit]
+                    ids = self._remember(unit, self.old[unit])
                 else:
                     missing.append(unit)
+                    continue
+            known[unit] = ids
         for unit, ids in zip(missing, self.encode_many(missing), strict=True):
-            self.new[unit] = np.array(ids, np.uint32).tobytes()
-        out = [np.frombuffer(b"".join(map(self.new.__getitem__, units)), np.uint32)
-               for units in split]
-        if len(self.new) > self.limit:
-            self.old, self.new = self.new, {}
-        return out
+            known[unit] = self._remember(unit, np.array(ids, np.uint32).tobytes())
+        for place, units in waiting:
+            found[place].append(b"".join(map(known.__getitem__, units)))
+        if self.taken > self.allowed // 2:
+            self.old, self.new, self.taken = self.new, {}, 0
+
+    def _remember(self, unit: str, ids: bytes) -> bytes:
+        if len(unit) < LONG_UNIT:
+            self.new[unit] = ids
+            self.taken += ENTRY_BYTES + len(unit) + len(ids)
+        return ids
+
+
+def _runs(text: str) -> Iterator[list[str]]:
+    """The text's units, in runs of bounded size."""
+    if len(text) <= CHARACTERS_AT_ONCE:
+        yield UNIT.findall(text)
+    else:
+        units = (found[0] for found in UNIT.finditer(text))
+        while run := list(islice(units, CHARACTERS_AT_ONCE // 8)):
+            yield run
 
 
 def load_tokenizer(path: str):

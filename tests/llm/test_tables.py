@@ -1,17 +1,19 @@
 """The operators on small tables with odd rows, against brute force."""
 
 import collections
+import hashlib
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_duplicates, drop_poor_documents, mix_sources, with_row_key
+from corpus_pipeline import drop_near_duplicates, drop_poor_documents, mix_sources, row_key, run
 from ctrkit.llm.blocked_names import blocked_names
 from ctrkit.llm.chat import format_turns, marked_turns
 from ctrkit.llm.components import components
 from ctrkit.llm.dedup import near_duplicates
 from ctrkit.llm.licenses import license_report
+from ctrkit.llm.merges import read_ranks
 from ctrkit.llm.mixing import budgets, mix
 from ctrkit.llm.quality import judge
 from ctrkit.llm.syncmers import fingerprint, likeness, with_anchors
@@ -149,19 +151,33 @@ def test_templates_see_the_whole_conversation(spark):
 
 
 def test_pipeline_stages_keep_rows_without_id_and_repeated_rows(spark, tmp_path):
-    # Made-up documents: one without an id, one that stands three times.
+    # Made-up documents: one without an id, one that stands three times; columns with the stages' own names.
     other = " ".join(f"y{i}" for i in range(200))
-    rows = [(None, BASE, "a"), *[(7, other, "b")] * 3, (8, other + " end", "b")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    rows = [(None, BASE, "a", "mine", 1, None), *[(7, other, "b", "mine", 2, 3)] * 3, (8, other + " end", "b", "", 2, 3)]
+    docs = spark.createDataFrame(
+        rows, "doc_id bigint, text string, source string, _row string, _times int, _copy int")
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     found = lambda stage: collections.Counter(map(tuple, stage(spark, docs, str(tmp_path)).collect()))
     assert found(drop_poor_documents) == collections.Counter(rows)
     assert found(drop_near_duplicates) == collections.Counter([rows[0], rows[1]])
-    taken = sum(row.taken // row["size"] for row in mix(with_row_key(docs), id_col="_row").collect())
+    keyed = docs.select(row_key(docs).alias("_id"), "text", "source")
+    taken = sum(row.taken // row["size"] for row in mix(keyed, id_col="_id").collect())
     mixed = found(mix_sources)
     assert sum(mixed.values()) == taken and mixed[rows[0]] > 0
 
 
+def test_pipeline_delivers_ids_that_decode_to_the_texts(spark, docs, tmp_path):
+    docs.drop("n_words", "_id").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = run(spark, str(tmp_path)).collect()
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as lines:
+        tokens = {rank: token for token, rank in read_ranks(lines).items()}
+    assert {row.doc_id for row in rows} == {0, 10}
+    for row in rows:
+        assert b"".join(map(tokens.__getitem__, row.ids)).decode() == TEXTS[row.doc_id]
+        assert row.decoded_sha256 == hashlib.sha256(TEXTS[row.doc_id].encode()).hexdigest()
+
+
 def test_token_files(spark, docs):
     path = scratch_path(spark, "test-tokens")
     write_tokens(docs, tokenizer_file("byte_bpe_50k.json"), path, 2)
