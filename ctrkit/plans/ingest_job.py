@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ctrkit.functions.logline import day_of_source
 from ctrkit.operators.ingest import IMPRESSION_COLUMNS, decoded_current
 from ctrkit.sources import files
-from ctrkit.sources.log_lines import restrict_days
+from ctrkit.sources.log_lines import read_log_folders, restrict_days
 
 STORED = ("imp_id string, src_file string, line_no bigint, landed_at timestamp, reject_reason string, "
           "name string, cat string, subcat string, age int, gender int, geo int, clk int, line string, day date")
@@ -75,6 +75,12 @@ def run_ingest(spark: SparkSession, lines: DataFrame, table_root: str,
     files.publish(spark, table_root, path)
 
 
+def ingest_folders(spark: SparkSession, log_root: str, table_root: str, days: tuple | None = None) -> None:
+    """Upsert the raw text files in the day folders under ``log_root`` (None: all days)
+    into the table at ``table_root``. A file that changed since replaces its lines."""
+    run_ingest(spark, read_log_folders(spark, log_root, days), table_root)
+
+
 def _read_table(spark: SparkSession, table_root: str) -> DataFrame:
     return _read_days(spark, table_root, _day_versions(spark, table_root))
 

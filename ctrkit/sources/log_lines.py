@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ctrkit.functions import logline as L
+from ctrkit.operators.joins import checked_broadcast
+from ctrkit.session import scratch_path
 
 LOG_LINE_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()),
@@ -115,9 +117,12 @@ def scan_fields(lines: DataFrame, days: tuple | None) -> DataFrame:
                       F.size(fields).alias("n_fields"))
 
 
-def day_folder_glob(root: str, days: tuple) -> str:
-    """Brace glob naming the ``yyyyMMdd00`` folders of a day range; days with
-    no folder are simply not matched, so a missing day is skipped."""
+def day_folder_glob(root: str, days: tuple | None) -> str:
+    """Glob naming the files in the ``yyyyMMdd00`` folders of a day range (None: in
+    all folders); days with no folder are simply not matched, so a missing day is
+    skipped."""
+    if days is None:
+        return f"{root.rstrip('/')}/*/*"
     a, b = day_range(*days)
     names = []
     d = a
@@ -127,36 +132,37 @@ def day_folder_glob(root: str, days: tuple) -> str:
     return f"{root.rstrip('/')}/{{{','.join(names)}}}/*"
 
 
-def read_log_folders(spark: SparkSession, root: str, days: tuple) -> DataFrame:
+def read_log_folders(spark: SparkSession, root: str, days: tuple | None = None) -> DataFrame:
     """Read raw log text files from day folders under ``root``.
 
-    Only the chosen folders are listed (the glob is the partition pruning).
-    Each row
-    gets ``src_file`` relative to ``root``'s parent layout
-    (``<last folder of root>/yyyyMMdd00/<file>``), a 1-based ``line_no`` and
-    the file's modification time as ``landed_at``.
+    Each line comes with ``src_file`` (``<last folder of root>/yyyyMMdd00/<file>``),
+    its 1-based ``line_no`` and the file's modification time as ``landed_at``. Only
+    the chosen folders are listed. Lines end at LF alone; a CR or a byte-order mark
+    stays part of its line, and a final LF starts no further line.
 
-    Line numbers need the position of the line inside its file; text files
-    are read whole per file (``wholetext``) and exploded, which keeps every
-    line and its order without a shuffle.
+    Files are read in splits, so a large file spreads over many tasks. The lines are
+    saved once with their split and their place in it (they compress well, being
+    mostly zeros and ones). Line counts of the splits, summed up within each file,
+    then turn places into line numbers.
     """
-    glob = day_folder_glob(root, days)
-    files = (
-        # Passed as the keyword: text()'s own default would override an option.
-        spark.read.text(glob, wholetext=True)
-        .select(F.col("value"), F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_modification_time").alias("landed_at"))
-    )
-    base = root.rstrip("/").split("/")[-1]
-    rel = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
-    # Lines end at LF; a CR before it stays part of the line, as in the landed
-    # table. A final LF does not start an extra empty line.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    lines = F.split(body, "\n", -1)
-    return (
-        files.select(F.concat(F.lit(base + "/"), rel).alias("src_file"), "landed_at",
-                     F.posexplode(F.when(F.col("value") != "", lines)
-                                  .otherwise(F.array().cast("array<string>"))))
-        .select("src_file", (F.col("pos") + 1).cast("int").alias("line_no"),
-                "landed_at", F.col("col").alias("line"))
-    )
+    path, meta = scratch_path(spark, "log-lines"), "_metadata"
+    (spark.read.text(day_folder_glob(root, days), lineSep="\n")
+     .select("value", F.col(f"{meta}.file_path").alias("path"), F.col(f"{meta}.file_size").alias("size"),
+             F.col(f"{meta}.file_modification_time").alias("landed_at"),
+             F.col(f"{meta}.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"))
+     .write.option("compression", "zstd").parquet(path))
+    saved = spark.read.parquet(path)
+    file = Window.partitionBy("path")
+    before = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (saved.groupBy("path", "split")
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.max("size").alias("size"),
+                   F.sum(F.octet_length("value") + 1).alias("bytes"))
+              .select("path", "split", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
+                      # The reader drops a byte-order mark, which leaves its three bytes unaccounted for;
+                      # one less where the last line has no LF.
+                      (F.col("size") - F.sum("bytes").over(file)).isin(2, 3).alias("marked")))
+    line_no = F.col("before") + F.col("place") - F.col("first") + 1
+    value = F.when(F.col("marked") & (line_no == 1), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    name = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+    return saved.drop("size").join(checked_broadcast(splits), ["path", "split"]).select(
+        name.alias("src_file"), line_no.cast("int").alias("line_no"), "landed_at", value.alias("line"))

@@ -2,8 +2,11 @@
 missing days."""
 
 import os
+import random
 import tempfile
 
+import pytest
+
 from ctrkit.sources.log_lines import read_log_folders, restrict_days
 
 
@@ -31,6 +34,27 @@ def test_day_folders_keep_every_line(spark):
     ]
 
 
+@pytest.mark.parametrize("split_bytes", ["64", "1000", "100000"])
+def test_lines_are_numbered_across_splits(spark, tmp_path, split_bytes):
+    # Made-up files with empty, long and non-ASCII lines, byte-order marks, and names that paths encode.
+    draw, mark = random.Random(3), "\ufeff"
+    folder = tmp_path / "implog" / "2024010800"
+    folder.mkdir(parents=True)
+    texts = {"a b+c%.txt": mark + "first", "é.txt": mark + "one\ntwo\n", "empty.txt": "", "blank.txt": "\n\n",
+             "large.txt": "\n".join(draw.choice(["", "é" * 9, "x" * 300, f"{i}\r"]) for i in range(500)) + "\n"}
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = read_log_folders(spark, str(tmp_path / "implog")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(f"implog/2024010800/{name}", i + 1, line) for name, text in texts.items() if text
+            for i, line in enumerate(text.removesuffix("\n").split("\n"))]
+    assert sorted((row.src_file, row.line_no, row.line) for row in found) == sorted(want)
+
+
 def test_day_range_reaches_the_scan(spark, small_dir, capsys):
     lines = restrict_days(spark.read.parquet(f"{small_dir}/imp_log_lines.parquet"), ("2024-01-08", "2024-01-22"))
     lines.explain()
