@@ -18,6 +18,10 @@ solved exactly by sign pattern (a 4 x 4 linear system checked against the
 optimality conditions); coordinate descent is the fallback. Weights are
 reported on the original feature scale.
 
+Every point is then tested against the optimality conditions: at the minimum the
+gradient of the log-loss cancels that of the penalty. A fit that misses them
+raises ``FitError``, so no half-finished model is ever reported.
+
 This is plain NumPy: it runs inside a grouped pandas task, one segment at a
 time, on a few thousand vectors at most.
 """
@@ -31,6 +35,11 @@ import numpy as np
 ALPHA = 0.5
 N_LAMBDA = 100
 LAMBDA_RATIO = 1e-4
+MAX_GAP = 1e-7  # of the mean log-loss per standard deviation; solved fits stay far below
+
+
+class FitError(ArithmeticError):
+    """A fit that is not at its minimum."""
 
 
 @dataclass
@@ -183,6 +192,16 @@ def solve(Z, n, c, lam, alpha=ALPHA, theta=None, tol=1e-12, max_newton=200, max_
     return theta
 
 
+def optimality_gap(Z, n, c, theta, lam, alpha=ALPHA) -> float:
+    """How far a point is from meeting the optimality conditions: the largest
+    gradient left over, not a number if the fit broke down."""
+    residual = c - n / (1.0 + np.exp(-(theta[0] + Z @ theta[1:])))
+    g, b = Z.T @ residual / n.sum(), theta[1:]
+    at_zero = np.maximum(np.abs(g) - lam * alpha, 0.0)
+    moved = np.abs(g - lam * (alpha * np.sign(b) + (1.0 - alpha) * b))
+    return float(np.max(np.append(np.where(b == 0, at_zero, moved), abs(residual.sum() / n.sum()))))
+
+
 def fit_path(X, n, c, alpha=ALPHA, n_lambda=N_LAMBDA, ratio=LAMBDA_RATIO) -> Path:
     """The whole regularisation path of one row set (warm-started)."""
     X = np.asarray(X, dtype=float)
@@ -204,6 +223,9 @@ def fit_path(X, n, c, alpha=ALPHA, n_lambda=N_LAMBDA, ratio=LAMBDA_RATIO) -> Pat
     Za = Z[:, active]
     for k, lam in zip(ks, lams):
         t = solve(Za, n, c, float(lam), alpha, np.concatenate([[theta[0]], theta[1:][active]]))
+        gap = optimality_gap(Za, n, c, t, float(lam), alpha)
+        if not gap <= MAX_GAP:
+            raise FitError(f"penalty {lam:g}: a gradient of {gap:g} is left")
         theta = np.zeros(X.shape[1] + 1)
         theta[0] = t[0]
         theta[1:][active] = t[1:]

@@ -42,3 +42,24 @@ def snapshot_drift(snapshots: DataFrame) -> DataFrame:
             .withColumn("prev_ctr", F.lag("ctr").over(w))
             .select("run_day", *keys, "ctr", "prev_run_day", "prev_ctr",
                     (F.col("ctr") - F.col("prev_ctr")).alias("delta")))
+
+
+MODEL_MEASURES = ["intercept", "w_agectr", "w_genctr", "w_geoctr", "auc", "accuracy", "precision", "recall", "f1"]
+
+
+def model_drift(models: DataFrame) -> DataFrame:
+    """Change of each coefficient and holdout metric since the segment's last model.
+
+    ``models``: ``run_day, subcat`` and the measures, one row per published model;
+    repeated rows count once. Runs that gave a segment no model are passed over. One
+    row per run, segment and measure; without an earlier model, or where either value
+    is missing, ``delta`` is null.
+    """
+    w = Window.partitionBy("subcat").orderBy("run_day")
+    before = models.dropDuplicates(["run_day", "subcat"]).select(
+        "*", *(F.lag(name).over(w).alias(f"prev_{name}") for name in ["run_day", *MODEL_MEASURES]))
+    measures = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"),
+                                  F.col(f"prev_{name}").alias("prev_value")) for name in MODEL_MEASURES))
+    return (before.select("run_day", "subcat", "prev_run_day", F.inline(measures))
+            .select("run_day", "subcat", "measure", "value", "prev_run_day", "prev_value",
+                    (F.col("value") - F.col("prev_value")).alias("delta")))

@@ -20,7 +20,8 @@ from ctrkit.operators import rates
 from ctrkit.operators.encoding import first_failed_lookup, attach_rates, tables_from_long
 from ctrkit.operators.sampling import downsample_negatives, sampling_audit
 from ctrkit.plans.preprocess import (TEST_DAYS, TRAIN_DAYS, TrainingSide, preprocess_impression_logs,
-                                     span, stage_impressions, valid_rows)
+                                     span, stage_impressions, valid_rows, write_reject_counts,
+                                     write_training_outputs)
 from ctrkit.plans.ingest_job import read_impressions, run_ingest
 from ctrkit.session import materialize, scratch_path
 from ctrkit.sources import files
@@ -169,8 +170,15 @@ def sampling_audit_query(spark: SparkSession, root: str) -> DataFrame:
     return sampling_audit(side.rows, side.n_rows, side.n_clicks)
 
 
-def build_training_set(spark: SparkSession, root: str) -> DataFrame:
-    return _training_side(spark, root).training_set()
+def build_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The training set as stored in ``out``, a new folder (default: one under the
+    checkpoint folder), beside the segment list, the CTR tables and the counts of
+    rejected lines."""
+    out = out or scratch_path(spark, "training-outputs")
+    staged = stage_impressions(spark, landed(spark, root), TRAIN_DAYS)
+    write_training_outputs(TrainingSide(valid_rows(staged)), out)
+    write_reject_counts(staged, out)
+    return files.read_with_schema(spark, f"{out}/training_set")
 
 
 def _both_windows(spark, root):
@@ -179,9 +187,13 @@ def _both_windows(spark, root):
     return TrainingSide(valid_rows(staged, TRAIN_DAYS)), valid_rows(staged, TEST_DAYS)
 
 
-def build_test_set(spark: SparkSession, root: str) -> DataFrame:
+def build_test_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The encoded test days as stored in ``out``, a new folder (default: one under
+    the checkpoint folder)."""
+    out = out or scratch_path(spark, "test-set")
     side, test = _both_windows(spark, root)
-    return side.test_set(test)
+    files.write_with_schema(side.test_set(test), out)
+    return files.read_with_schema(spark, out)
 
 
 def unseen_key_drops(spark: SparkSession, root: str) -> DataFrame:

@@ -20,10 +20,13 @@ from ctrkit.operators import rates
 from ctrkit.operators.encoding import attach_rates
 from ctrkit.operators.joins import checked_broadcast
 from ctrkit.operators.modelling import WEIGHTS, chosen_fits, fit_paths
+from ctrkit.operators.monitoring import model_drift
 from ctrkit.operators.segments import (feature_moments, holdout_split, label_hygiene, listed,
                                        scoped_rows, segment_sizes)
+from ctrkit.operators.targeting import clicks_by_rank, rank_subcategories
 from ctrkit.plans import log_queries as LQ
-from ctrkit.plans.preprocess import TEST_DAYS, TRAIN_DAYS, TrainingSide, span, valid_rows, write_decoded
+from ctrkit.plans.preprocess import (TEST_DAYS, TRAIN_DAYS, TrainingSide, span, valid_rows, write_decoded,
+                                     write_training_outputs)
 from ctrkit.plans.training import (REPORT_COLUMNS, SegmentTraining, parse_model_json, read_model_json,
                                    sample_rows, training_set_rows, write_model_json)
 from ctrkit.session import scratch_path
@@ -96,11 +99,17 @@ def refit_coefficients(spark: SparkSession, root: str) -> DataFrame:
         "subcat", F.col("n").alias("n_rows"), "intercept", *WEIGHTS)
 
 
-def train_segment_models(spark: SparkSession, root: str) -> DataFrame:
-    """The model report; the model file is written to a new folder under the
-    checkpoint folder first, so a failed fit leaves no output."""
+def train_segment_models(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The model report. The model file and the counts of rows left out for their
+    label become the current version at ``dest`` (default: a folder under the
+    checkpoint folder) once both are written; a fit that fails stops the job before."""
+    dest = dest or scratch_path(spark, "segment-models")
     report = _training(spark, root).report()
-    write_model_json(report, scratch_path(spark, "model_json"))
+    version = files.new_version(dest)
+    excluded = label_hygiene(train_table(spark, root)).where("n_null_label + n_other_label > 0")
+    files.write_with_schema(excluded.drop("n_clicks"), f"{version}/excluded_labels")
+    write_model_json(report, f"{version}/model")
+    files.publish(spark, dest, version)
     return report.select(*REPORT_COLUMNS)
 
 
@@ -184,6 +193,28 @@ def score_with_published_models(spark: SparkSession, root: str,
         "imp_id", "subcat", "score")
 
 
+def _published_models(spark: SparkSession, root: str, run_day: str) -> DataFrame:
+    return (parse_model_exports(spark, root)
+            .where((F.col("run_day") == F.lit(dt.date.fromisoformat(run_day))) & F.col("has_model"))
+            .select("subcat", "intercept", *WEIGHTS).dropDuplicates(["subcat"]))
+
+
+def recommend_subcategories(spark: SparkSession, root: str, run_day: str = LQ.PUBLISHED_RUN) -> DataFrame:
+    """The subcategories ranked for every audience under the run of ``run_day``."""
+    return rank_subcategories(LQ.published_tables(spark, root, run_day), _published_models(spark, root, run_day))
+
+
+def targeting_replay(spark: SparkSession, root: str, run_day: str = LQ.PUBLISHED_RUN) -> DataFrame:
+    """Whether test-day viewers clicked more on what ``recommend_subcategories`` ranks higher."""
+    shown = attach_rates(LQ.impressions(spark, root, TEST_DAYS), LQ.published_tables(spark, root, run_day))
+    return clicks_by_rank(shown, recommend_subcategories(spark, root, run_day))
+
+
+def model_coefficient_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each published model's coefficients and metrics changed since the segment's last model."""
+    return model_drift(parse_model_exports(spark, root).where("has_model"))
+
+
 def daily_score_calibration(spark: SparkSession, root: str,
                             run_day: str = LQ.PUBLISHED_RUN) -> DataFrame:
     """Per test day and subcategory: labelled impressions, clicks, observed
@@ -228,11 +259,7 @@ def train_and_publish_run(spark: SparkSession, lines: DataFrame, out_root: str,
     write_decoded(lines, f"{version}/decoded", days, windows)
     decoded = spark.read.parquet(f"{version}/decoded")
     side = TrainingSide(valid_rows(decoded, train_days))
-    files.write_lines(side.segment_list(), "subcat", f"{version}/segment_list")
-    for table in rates.CTR_TABLES:
-        files.write_with_schema(side.ctr_table(table), f"{version}/{table}_ctr")
-    files.write_with_schema(side.training_set(), f"{version}/training_set")
-
+    write_training_outputs(side, version)
     training_set = files.read_with_schema(spark, f"{version}/training_set")
     # Segments are the non-null subcategories. Decoding reads an empty
     # subcategory as null, and the list file writes null as an empty line.
@@ -267,20 +294,36 @@ def out_of_time_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return EV.calibration(scored)
 
 
-def export_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """Deliver the four CTR tables (from the logs) and the model file (from
-    the training table) as one complete artifact each, in a new version that
-    is published only once all five are written."""
-    out_root = scratch_path(spark, "bundle")
-    version = files.new_version(out_root)
-    side = LQ._training_side(spark, root)
+def deliver_bundle(spark: SparkSession, tables: dict[str, DataFrame], report: DataFrame, dest: str) -> DataFrame:
+    """Deliver CTR tables by name and the model file to ``dest``, in place of the
+    delivery before. Returns the rows of each artifact, counted as delivered.
+
+    All artifacts go to a new version folder, and one marker then puts them in force
+    together. Until then, and for good if the run fails, ``delivered`` gives the
+    earlier ones.
+    """
+    version = files.new_version(dest)
     counts = []
-    for table in rates.CTR_TABLES:
+    for table, rows in tables.items():
         path = f"{version}/{table}_ctr"
-        files.write_with_schema(side.ctr_table(table), path)
+        files.write_with_schema(rows, path)
         counts.append((f"{table}_ctr", files.read_with_schema(spark, path).count()))
-    write_model_json(_training(spark, root).report(), f"{version}/model")
+    write_model_json(report, f"{version}/model")
     counts.append(("model", read_model_json(spark, f"{version}/model").count()))
-    files.publish(spark, out_root, version)
+    files.publish(spark, dest, version)
     return spark.createDataFrame(counts, "artifact string, n_rows bigint")
 
+
+def delivered(spark: SparkSession, dest: str) -> dict[str, str]:
+    """Where each artifact of the delivery in force at ``dest`` lies; empty before the first."""
+    version = files.latest(spark, dest)
+    return {name: f"{version}/{name}" for name in files.list_names(spark, version)} if version else {}
+
+
+def export_bundle(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Deliver the four CTR tables (from the logs) and the model file (from the
+    training table) to ``dest``, by default a lasting folder in the warehouse."""
+    side = LQ._training_side(spark, root)
+    dest = dest or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/click_model_delivery"
+    return deliver_bundle(spark, {table: side.ctr_table(table) for table in rates.CTR_TABLES},
+                          _training(spark, root).report(), dest)

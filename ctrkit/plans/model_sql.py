@@ -142,6 +142,45 @@ GROUP BY i.day, s.subcat
 """
 
 # Query name -> reference SQL.
+_RUN = "run_day = DATE '2024-01-15'"
+
+
+def _rates_of(table: str) -> str:
+    return (f"SELECT DISTINCT {table}, ctr AS {table}_ctr FROM ctr_snapshots "
+            f"WHERE {_RUN} AND ctr_table = '{table}' AND {table} IS NOT NULL")
+
+
+RECOMMEND_SUBCATEGORIES = f"""
+WITH s AS (
+  SELECT a.age, g.gender, o.geo, m.subcat,
+         1.0 / (1.0 + exp(-(m.intercept + m.w_agectr * a.age_ctr + m.w_genctr * g.gender_ctr
+                            + m.w_geoctr * o.geo_ctr))) AS score
+  FROM ({_rates_of('age')}) a, ({_rates_of('gender')}) g, ({_rates_of('geo')}) o,
+       (SELECT DISTINCT subcat, intercept, w_agectr, w_genctr, w_geoctr FROM ({PARSE_MODEL_EXPORTS})
+        WHERE {_RUN} AND has_model) m)
+SELECT *, CAST(rank() OVER (PARTITION BY age, gender, geo ORDER BY score DESC) AS INTEGER) AS rank FROM s
+"""
+
+TARGETING_REPLAY = f"""
+SELECT r.rank, count(*) AS imp, CAST(coalesce(sum(e.clk), 0) AS BIGINT) AS clk,
+       coalesce(sum(e.clk), 0) / count(*) AS ctr
+FROM ({ENCODE_WITH_PUBLISHED_CTR}) e JOIN ({TEST_IMP}) i ON i.imp_id = e.imp_id
+LEFT JOIN ({RECOMMEND_SUBCATEGORIES}) r
+  ON r.age = i.age AND r.gender = i.gender AND r.geo = i.geo AND r.subcat = i.subcat
+GROUP BY r.rank
+"""
+
+MODEL_COEFFICIENT_DRIFT = f"""
+WITH m AS (SELECT DISTINCT run_day, subcat, unnest([
+             {', '.join(f"struct_pack(measure := '{name}', value := {name})" for name in (
+                 'intercept', 'w_agectr', 'w_genctr', 'w_geoctr', 'auc', 'accuracy', 'precision', 'recall', 'f1'))}]) AS x
+           FROM ({PARSE_MODEL_EXPORTS}) WHERE has_model),
+d AS (SELECT run_day, subcat, x.measure AS measure, x.value AS value,
+             (SELECT max(p.run_day) FROM m p WHERE p.subcat = m.subcat AND p.run_day < m.run_day) AS prev_run_day FROM m)
+SELECT d.*, p.x.value AS prev_value, d.value - p.x.value AS delta
+FROM d LEFT JOIN m p ON p.subcat = d.subcat AND p.run_day = d.prev_run_day AND p.x.measure = d.measure
+"""
+
 MODEL_SQL = {
     "select_listed_segments": SELECT_LISTED_SEGMENTS,
     "label_hygiene": LABEL_HYGIENE,
@@ -158,4 +197,7 @@ MODEL_SQL = {
     "parse_model_exports": PARSE_MODEL_EXPORTS,
     "score_with_published_models": SCORE_WITH_PUBLISHED_MODELS,
     "daily_score_calibration": DAILY_SCORE_CALIBRATION,
+    "recommend_subcategories": RECOMMEND_SUBCATEGORIES,
+    "targeting_replay": TARGETING_REPLAY,
+    "model_coefficient_drift": MODEL_COEFFICIENT_DRIFT,
 }

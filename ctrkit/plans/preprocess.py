@@ -68,6 +68,7 @@ def write_decoded(lines: DataFrame, path: str, days: tuple | None = None,
             cond = c if cond is None else cond | c
         dec = dec.where(cond)
     (dec.select(*IMPRESSION_COLUMNS, "reject_reason", "line", "src_file", "line_no")
+     .hint("rebalance", "day")  # files follow the data and not the tasks
      .write.mode("errorifexists").partitionBy("day").parquet(path))
 
 
@@ -148,6 +149,22 @@ class TrainingSide:
         return attach_rates(test_impressions, self.lookups).select(*TEST_COLUMNS)
 
 
+def write_training_outputs(side: TrainingSide, folder: str) -> None:
+    """The segment list, the four CTR tables and the training set, each in a new
+    folder of its name below ``folder``."""
+    files.write_lines(side.segment_list(), "subcat", f"{folder}/segment_list")
+    for table in rates.CTR_TABLES:
+        files.write_with_schema(side.ctr_table(table), f"{folder}/{table}_ctr")
+    files.write_with_schema(side.training_set(), f"{folder}/training_set")
+
+
+def write_reject_counts(decoded: DataFrame, folder: str) -> None:
+    """Rejected lines per day and reason, as ``reject_counts`` below ``folder``."""
+    counts = (decoded.where(F.col("reject_reason").isNotNull()).groupBy("day", "reject_reason")
+              .agg(F.count(F.lit(1)).alias("n_lines")))
+    files.write_with_schema(counts, f"{folder}/reject_counts")
+
+
 def preprocess_impression_logs(spark: SparkSession, lines: DataFrame, out_root: str,
                                train_days: tuple = TRAIN_DAYS, test_days: tuple = TEST_DAYS,
                                factor: float = DEFAULT_FACTOR, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -162,12 +179,8 @@ def preprocess_impression_logs(spark: SparkSession, lines: DataFrame, out_root:
     decoded = spark.read.parquet(decoded_path)
     side = TrainingSide(valid_rows(decoded, train_days), factor, seed)
 
-    files.write_lines(side.segment_list(), "subcat", f"{version}/segment_list")
-    for table in rates.CTR_TABLES:
-        files.write_with_schema(side.ctr_table(table), f"{version}/{table}_ctr")
-    files.write_with_schema(side.training_set().drop("imp_id"), f"{version}/training_set")
-    files.write_with_schema(side.test_set(valid_rows(decoded, test_days)).drop("imp_id"),
-                            f"{version}/test_set")
+    write_training_outputs(side, version)
+    files.write_with_schema(side.test_set(valid_rows(decoded, test_days)), f"{version}/test_set")
     rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
         F.concat(F.col("src_file"), F.lit(":"), F.col("line_no").cast("string")).alias("imp_id"),
         "day", "reject_reason", "line")
@@ -185,4 +198,4 @@ def preprocess_impression_logs(spark: SparkSession, lines: DataFrame, out_root:
 
 
 __all__ = ["TRAIN_DAYS", "TEST_DAYS", "TrainingSide", "stage_impressions", "valid_rows",
-           "write_decoded", "preprocess_impression_logs"]
+           "write_decoded", "write_training_outputs", "write_reject_counts", "preprocess_impression_logs"]

@@ -58,6 +58,9 @@ QUERIES = {
     "parse_model_exports": MQ.parse_model_exports,
     "score_with_published_models": MQ.score_with_published_models,
     "daily_score_calibration": MQ.daily_score_calibration,
+    "recommend_subcategories": MQ.recommend_subcategories,
+    "targeting_replay": MQ.targeting_replay,
+    "model_coefficient_drift": MQ.model_coefficient_drift,
 }
 SQL = {**LOG_SQL, **MODEL_SQL}
 
