@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrkit.llm.blocked_names import blocked_names
-from ctrkit.llm.byte_pairs import decode_documents, encode_documents
+from ctrkit.llm.byte_pairs import encode_and_decode
 from ctrkit.llm.dedup import near_duplicates
 from ctrkit.llm.licenses import license_report
 from ctrkit.llm.mixing import mix
@@ -78,20 +78,14 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_table(docs: DataFrame) -> DataFrame:
     """Each document's ids, and the digest of the text that they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = encode_documents(docs, ranks, SPLIT_PATTERN).withColumn("_again", F.col("ids"))
-    return decode_documents(encoded, ranks, "_again").select(
-        "doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    return encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SPLIT_PATTERN)
 
 
 def encode_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's byte-pair ids, and the digest of their decoded text."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = encode_documents(_table(spark, folder, "documents"), ranks, SPLIT_PATTERN).select(
+    return encode_table(_table(spark, folder, "documents")).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
-    return decode_documents(encoded, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,12 @@ import hashlib
 import re
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, drop_poor_documents, mix_sources, row_key, run
 from ctrkit.llm.blocked_names import blocked_names
+from ctrkit.llm.byte_pairs import decode_documents, encode_documents
 from ctrkit.llm.chat import format_turns, marked_turns
 from ctrkit.llm.components import components
 from ctrkit.llm.dedup import near_duplicates
@@ -18,7 +20,7 @@ from ctrkit.llm.mixing import budgets, mix
 from ctrkit.llm.quality import judge
 from ctrkit.llm.syncmers import fingerprint, likeness, with_anchors
 from ctrkit.llm.token_files import read_tokens, write_tokens
-from ctrkit.llm.queries import encode_table, tokenizer_file
+from ctrkit.llm.queries import SPLIT_PATTERN, encode_all_documents, encode_table, tokenizer_file
 from ctrkit.llm.url_filters import build_cascade, judge_urls
 from ctrkit.session import scratch_path
 
@@ -192,3 +194,18 @@ def test_licences_and_encoding_keep_every_row(docs):
     assert [len(re.findall("[0-9a-z]+", TEXTS[r.doc_id] or "")) for r in report] == [r.n_words for r in report]
     assert encode_table(docs).where("decoded_sha256 is null").count() == 0
     assert encode_table(docs.limit(0)).count() == 0
+
+
+def test_encoding_equals_the_library_and_decodes(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    ranks, folder = tokenizer_file("byte_bpe_50k.tiktoken"), str(tmp_path)
+    with open(ranks, "rb") as lines:
+        library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(lines), special_tokens={})
+    for row in encode_all_documents(spark, folder).collect():
+        text = TEXTS[row.doc_id] or ""
+        ids = library.encode_ordinary(text)
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
+            len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+    encoded = encode_documents(docs, ranks, SPLIT_PATTERN)
+    assert {row.doc_id: row.text for row in decode_documents(encoded, ranks).collect()} == {
+        i: text or "" for i, text in enumerate(TEXTS)}
