@@ -22,7 +22,7 @@ IMPRESSION_COLUMNS = ["imp_id", "day", "name", "cat", "subcat", "age", "gender",
 MAX_FILES_BROADCAST = 500_000  # file names with two times each, about 100 bytes a row
 
 
-def _record_fields(line, base: int = 1, rejected_text: bool = False) -> list:
+def record_fields(line, base: int = 1, rejected_text: bool = False) -> list:
     """Decoded record of a line (null fields when the line is rejected). With
     ``rejected_text`` the raw line is kept for rejected lines only."""
     fields = L.parsed_fields()
@@ -53,7 +53,7 @@ def decoded_current(lines: DataFrame, days: tuple | None = None,
     rejected lines. With ``rejected_text`` a ``line`` column holds the raw
     text of rejected lines (null for valid ones).
     """
-    return current_lines(lines, days, payload=_record_fields(F.col("line"), 1, rejected_text))
+    return current_lines(lines, days, payload=record_fields(F.col("line"), 1, rejected_text))
 
 
 def ingest_impressions(lines: DataFrame, days: tuple | None = None) -> DataFrame:

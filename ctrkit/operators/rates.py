@@ -84,9 +84,10 @@ def ctr_by(rows: DataFrame, table: str) -> DataFrame:
     return ctr_table_from_cube(ctr_cube(rows), table)
 
 
-def ctr_tables_long(cube: DataFrame) -> DataFrame:
+def ctr_tables_long(cube: DataFrame, *by: str) -> DataFrame:
     """All four tables as one long table ``ctr_table, age, gender, geo, imp,
-    clk, ctr``; key columns a table does not use are null.
+    clk, ctr``; key columns a table does not use are null. With columns ``by``,
+    which then come first, each of their values has tables of its own.
 
     One grouping-sets aggregate over the cube; ``grouping_id`` tells the
     tables apart, since keys themselves can be null.
@@ -95,15 +96,14 @@ def ctr_tables_long(cube: DataFrame) -> DataFrame:
         # grouping_id bit order follows (age, gender, geo): 1 = aggregated away
         0b011: "age", 0b101: "gender", 0b001: "age_gender", 0b110: "geo",
     }
-    rolled = (cube.groupingSets([["age"], ["gender"], ["age", "gender"], ["geo"]],
-                                "age", "gender", "geo")
+    rolled = (cube.groupingSets([[*by, *keys] for keys in CTR_TABLES.values()], *by, "age", "gender", "geo")
               .agg(F.sum("imp").alias("imp"), F.sum("clk").alias("clk"),
                    F.grouping_id().alias("gid")))
     name = None
     for gid, t in sets.items():
         name = (F.when(F.col("gid") == gid, F.lit(t)) if name is None
                 else name.when(F.col("gid") == gid, F.lit(t)))
-    return with_rate(rolled).select(name.alias("ctr_table"), "age", "gender", "geo",
+    return with_rate(rolled).select(*by, name.alias("ctr_table"), "age", "gender", "geo",
                                     "imp", "clk", "ctr")
 
 

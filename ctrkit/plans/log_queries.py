@@ -19,6 +19,8 @@ from ctrkit.operators import ingest as ING
 from ctrkit.operators import rates
 from ctrkit.operators.encoding import first_failed_lookup, attach_rates, tables_from_long
 from ctrkit.operators.sampling import downsample_negatives, sampling_audit
+from ctrkit.operators.spellings import unify_names
+from ctrkit.plans.backfill import backfill_ctr_tables, point_in_time_rows, restated_rates
 from ctrkit.plans.preprocess import (TEST_DAYS, TRAIN_DAYS, TrainingSide, preprocess_impression_logs,
                                      span, stage_impressions, valid_rows, write_reject_counts,
                                      write_training_outputs)
@@ -251,11 +253,31 @@ def approx_distinct_products_by_day(spark: SparkSession, root: str) -> DataFrame
 
 
 def weekly_ctr_backfill(spark: SparkSession, root: str) -> DataFrame:
-    from ctrkit.plans.backfill import backfill_ctr_tables
     out = scratch_path(spark, "ctr_backfill")
     return backfill_ctr_tables(spark, landed(spark, root), out, BACKFILL_RUNS)
 
 
+def restate_weekly_ctr(spark: SparkSession, root: str, run_days: tuple[str, ...] = BACKFILL_RUNS) -> DataFrame:
+    """How files that landed late or again changed the rates that each weekly run had
+    computed, to see which runs to redo."""
+    return restated_rates(landed(spark, root), run_days)
+
+
+def point_in_time_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The training set with click rates known before each impression's day, as stored
+    in ``out``, a new folder (default: one under the checkpoint folder)."""
+    out = out or scratch_path(spark, "point-in-time")
+    files.write_with_schema(point_in_time_rows(spark, landed(spark, root)), out)
+    return files.read_with_schema(spark, out)
+
+
+def unify_subcategory_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a subcategory, in the logs or the segment list, with the one name
+    that stands for all that differ in case or outer blanks only."""
+    listed = spark.read.parquet(f"{root}/segment_list.parquet").select("subcat")
+    return unify_names(impressions(spark, root), listed)
+
+
 def preprocess_impression_logs_query(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "preprocess")
     return preprocess_impression_logs(spark, landed(spark, root), out)

@@ -303,6 +303,52 @@ def _window_long(run_day: str) -> str:
 WEEKLY_CTR_BACKFILL = " UNION ALL ".join(
     f"({_window_long(r)})" for r in ("2024-01-16", "2024-01-23", "2024-01-30"))
 
+
+
+def _restated(run_day: str) -> str:
+    now = _window_long(run_day)
+    then = now.replace("FROM imp_log_lines", f"""FROM (
+        SELECT * FROM imp_log_lines WHERE landed_at < CAST(DATE '{run_day}' + 1 AS TIMESTAMP))""")
+    keys = ["run_day", "ctr_table", "age", "gender", "geo"]
+    return f"""
+SELECT {', '.join(f'coalesce(t.{k}, n.{k}) AS {k}' for k in keys)},
+       t.imp AS then_imp, t.clk AS then_clk, t.ctr AS then_ctr, n.imp AS now_imp, n.clk AS now_clk, n.ctr AS now_ctr
+FROM ({then}) t FULL JOIN ({now}) n ON {' AND '.join(
+        f"coalesce(CAST(t.{k} AS VARCHAR), '-') = coalesce(CAST(n.{k} AS VARCHAR), '-')" for k in keys)}
+"""
+
+
+RESTATE_WEEKLY_CTR = " UNION ALL ".join(
+    f"({_restated(r)})" for r in ("2024-01-16", "2024-01-23", "2024-01-30"))
+
+
+def _past_rates(key: str) -> str:
+    return (f"SELECT run_day, {key}, coalesce(sum(clk), 0) / count(*) AS ctr FROM past "
+            f"WHERE {key} IS NOT NULL GROUP BY run_day, {key}")
+
+
+POINT_IN_TIME_TRAINING_SET = f"""
+WITH imp AS MATERIALIZED ({IMPRESSIONS}),
+kept AS (SELECT * FROM imp WHERE imp_id IN (SELECT imp_id FROM ({DOWNSAMPLE_NEGATIVES}))),
+seen AS (SELECT r.run_day, i.* FROM (SELECT DISTINCT day AS run_day FROM kept) r
+         JOIN imp i ON i.day BETWEEN r.run_day - 15 AND r.run_day - 1),
+past AS (SELECT s.* FROM seen s JOIN (SELECT run_day, name FROM seen GROUP BY run_day, name HAVING sum(clk) > 0) c
+         ON c.run_day = s.run_day AND c.name = s.name)
+SELECT k.imp_id, k.name, k.cat, k.subcat, a.ctr AS age_ctr, g.ctr AS gender_ctr, o.ctr AS geo_ctr, k.clk
+FROM kept k
+JOIN ({_past_rates('age')}) a ON a.run_day = k.day AND a.age = k.age
+JOIN ({_past_rates('gender')}) g ON g.run_day = k.day AND g.gender = k.gender
+JOIN ({_past_rates('geo')}) o ON o.run_day = k.day AND o.geo = k.geo
+"""
+
+UNIFY_SUBCATEGORY_NAMES = f"""
+WITH s AS (SELECT subcat, CAST(sum(n) AS BIGINT) AS imp, bool_or(listed) AS listed FROM (
+             SELECT subcat, 1 AS n, false AS listed FROM ({IMPRESSIONS}) WHERE subcat IS NOT NULL
+             UNION ALL SELECT subcat, 0, true FROM segment_list) GROUP BY subcat)
+SELECT subcat, first_value(subcat) OVER (PARTITION BY lower(trim(subcat, ' ')) ORDER BY imp DESC, encode(subcat))
+       AS unified, imp, listed FROM s
+"""
+
 PREPROCESS_IMPRESSION_LOGS = f"""
 SELECT 'segment_list' AS dataset, (SELECT count(*) FROM ({DISTINCT_SUBCATEGORIES})) AS n_rows
 UNION ALL SELECT 'age_ctr', (SELECT count(*) FROM ({CTR_BY_AGE}))
@@ -349,5 +395,8 @@ LOG_SQL = {
     "ctr_snapshot_drift": CTR_SNAPSHOT_DRIFT,
     "daily_segment_ctr": DAILY_SEGMENT_CTR,
     "weekly_ctr_backfill": WEEKLY_CTR_BACKFILL,
+    "restate_weekly_ctr": RESTATE_WEEKLY_CTR,
+    "point_in_time_training_set": POINT_IN_TIME_TRAINING_SET,
+    "unify_subcategory_names": UNIFY_SUBCATEGORY_NAMES,
     "preprocess_impression_logs": PREPROCESS_IMPRESSION_LOGS,
 }

@@ -34,7 +34,7 @@ from ctrkit.functions import logline as L
 from ctrkit.operators import rates
 from ctrkit.operators.encoding import attach_rates
 from ctrkit.operators.evaluation import score_rows
-from ctrkit.operators.ingest import IMPRESSION_COLUMNS, _record_fields
+from ctrkit.operators.ingest import IMPRESSION_COLUMNS, record_fields
 from ctrkit.sources import files
 from ctrkit.sources.log_lines import in_days
 from ctrkit.streaming.landing import LandingLog, landing_stream, run_available
@@ -57,7 +57,7 @@ def decode_batch(batch: DataFrame) -> DataFrame:
     folder day; the raw text is kept for rejected lines only."""
     return (L.with_parsed(batch.dropDuplicates(KEY))
             .select(*KEY, L.day_of_source(F.col("src_file")).alias("day"),
-                    *_record_fields(F.col("line"), 1, rejected_text=True)))
+                    *record_fields(F.col("line"), 1, rejected_text=True)))
 
 
 def _imp_id(df: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ QUERIES = {
     "ctr_snapshot_drift": LQ.ctr_snapshot_drift,
     "daily_segment_ctr": LQ.daily_segment_ctr,
     "weekly_ctr_backfill": LQ.weekly_ctr_backfill,
+    "restate_weekly_ctr": LQ.restate_weekly_ctr,
+    "point_in_time_training_set": LQ.point_in_time_training_set,
+    "unify_subcategory_names": LQ.unify_subcategory_names,
     "preprocess_impression_logs": LQ.preprocess_impression_logs_query,
     "select_listed_segments": MQ.select_listed_segments,
     "label_hygiene": MQ.label_hygiene_query,
