@@ -58,15 +58,16 @@ def tables_from_long(long_tables: DataFrame, max_rows: int = MAX_BROADCAST_ROWS)
     return out
 
 
-def attach_rates(rows: DataFrame, tables) -> DataFrame:
-    """Inner-join the four lookups onto ``rows`` (dropping failed lookups).
+def attach_rates(rows: DataFrame, tables, how: str = "inner") -> DataFrame:
+    """Join the four lookups onto ``rows``, dropping rows with a failed lookup; with
+    ``how="left"`` they stay, and its rate is null.
 
     ``tables`` is a ``RateLookups`` or a dict of the four tables.
     """
     get = tables.table if isinstance(tables, RateLookups) else tables.__getitem__
     out = rows
     for name in LOOKUP_ORDER:
-        out = out.join(get(name), CTR_TABLES[name])
+        out = out.join(get(name), CTR_TABLES[name], how)
     return out
 
 
@@ -74,11 +75,7 @@ def first_failed_lookup(rows: DataFrame, tables) -> DataFrame:
     """Adds ``reason``: the first lookup (age, gender, geo, age_gender) that
     fails for the row, or null when all four succeed. Left joins against
     the broadcast tables, so rows are never shuffled."""
-    get = tables.table if isinstance(tables, RateLookups) else tables.__getitem__
-    out = rows
-    for name in LOOKUP_ORDER:
-        keys = CTR_TABLES[name]
-        out = out.join(get(name), keys, "left")
+    out = attach_rates(rows, tables, "left")
     reason = None
     for name in LOOKUP_ORDER:
         miss = F.col(f"{name}_ctr").isNull()

@@ -42,13 +42,13 @@ def logistic(m: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
 
 
-def score_rows(rows: DataFrame, models: DataFrame, features=FEATURES) -> DataFrame:
+def score_rows(rows: DataFrame, models: DataFrame, features=FEATURES, how: str = "inner") -> DataFrame:
     """Adds ``score`` from the model of the row's ``subcat`` (``models``:
     ``subcat, intercept, w_agectr, w_genctr, w_geoctr``). Rows without a
-    model are left out. The model table has one row per segment and is
+    model are left out, or with ``how="left"`` have a null score. The model table has one row per segment and is
     broadcast after a checked count."""
     m = checked_broadcast(models.select("subcat", "intercept", "w_agectr", "w_genctr", "w_geoctr"))
-    j = rows.join(m, "subcat")
+    j = rows.join(m, "subcat", how)
     s = logistic(margin(F.col("intercept"),
                         [F.col("w_agectr"), F.col("w_genctr"), F.col("w_geoctr")],
                         [F.col(f) for f in features]))

@@ -70,7 +70,8 @@ def run_ingest(spark: SparkSession, lines: DataFrame, table_root: str,
     rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
     name = path.split("/")[-1]
     versions |= {day: name for day in files.list_names(spark, path) if day.startswith("day=")}
-    _reject_counts(_read_days(spark, table_root, versions)).coalesce(1).write.parquet(f"{path}/{REJECTS}")
+    written = spark.read.schema(STORED).parquet(path)
+    _reject_counts(written).coalesce(1).write.parquet(f"{path}/{REJECTS}")
     files.write_small_text(spark, f"{path}/{DAYS_FILE}", json.dumps(versions))
     files.publish(spark, table_root, path)
 
@@ -101,8 +102,12 @@ def _reject_counts(rows: DataFrame) -> DataFrame:
 
 
 def read_reject_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """Rejected lines per day and reason, as the last run wrote them."""
-    version = files.latest(spark, table_root)
-    if version is None:
-        return _reject_counts(_read_table(spark, table_root))
-    return spark.read.parquet(f"{version}/{REJECTS}")
+    """Rejected lines per day and reason. Each run counts the days that it writes."""
+    found = _reject_counts(_read_days(spark, table_root, {}))
+    versions = _day_versions(spark, table_root)
+    for version in sorted(set(versions.values())):
+        held = [day for day, name in versions.items() if name == version]
+        counts = spark.read.schema(found.schema).parquet(f"{table_root.rstrip('/')}/{version}/{REJECTS}")
+        found = found.unionByName(counts.where(F.concat(F.lit("day="), F.coalesce(
+            F.col("day").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))).isin(held)))
+    return found

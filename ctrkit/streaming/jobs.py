@@ -1,206 +1,83 @@
 """Streaming jobs over landing log files.
 
-Each job is a ``readStream`` of landed lines with a ``foreachBatch``
-handler that decodes the batch (native expressions, no Python per row),
-writes it exactly once (see ``ctrkit.streaming.landing``) and keeps its
-outputs current:
-
-* ``IngestStream``: the impression table and the quarantine of rejected
-  lines; a later copy of a line replaces the earlier one, and an invalid
-  later copy removes the line from the table.
-* ``CtrTablesStream``: the four training CTR tables. The state is a cube of
-  impressions and clicks per (product, age, gender, geo) over the training
-  days, bucketed by product; a batch adds its new copies and retracts the
-  copies they replace, rewriting only the buckets it touches, so a product
-  whose first click arrives late has its earlier impressions counted, and
-  nothing is counted twice.
-* ``DailySegmentStream``: daily click rate per subcategory from copies that
-  land on time (before the day plus a lateness limit); a day is emitted
-  once the latest landing time seen passes its limit.
-* ``ScoreStream``: test-day impressions scored with a published run's CTR
-  tables and models (both static, broadcast after a checked size).
+Each job reads landed lines with ``readStream`` and keeps its progress in a
+checkpoint below its folder. A batch that is repeated after a crash changes
+nothing: upserts keep the latest copy of a line, whichever way it comes, and
+Spark's own file sink takes each batch once.
+
+* ``IngestStream``: the impression table and the quarantine of rejected lines. A
+  later copy of a line replaces the earlier one, valid or not.
+* ``CtrTablesStream``: the four training click-rate tables, published anew after
+  each batch.
+* ``DailySegmentStream``: daily click rate per subcategory from copies that land on
+  time. A day is emitted once something lands past its limit.
+* ``ScoreStream``: test-day impressions scored as they land, with the click-rate
+  tables and models of a published run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ctrkit.functions import logline as L
 from ctrkit.operators import rates
 from ctrkit.operators.encoding import attach_rates
 from ctrkit.operators.evaluation import score_rows
-from ctrkit.operators.ingest import IMPRESSION_COLUMNS, record_fields
+from ctrkit.operators.ingest import record_fields
+from ctrkit.operators.monitoring import daily_segment_rates
+from ctrkit.plans.ingest_job import read_impressions, read_quarantine, run_ingest
 from ctrkit.sources import files
-from ctrkit.sources.log_lines import in_days
-from ctrkit.streaming.landing import LandingLog, landing_stream, run_available
+from ctrkit.sources.log_lines import restrict_days
+from ctrkit.streaming.landing import landing_stream, run_available
 
-KEY = ["src_file", "line_no", "landed_at"]
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("src_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("landed_at", T.TimestampType()), T.StructField("day", T.DateType()),
-    T.StructField("reject_reason", T.StringType()),
-    T.StructField("name", T.StringType()), T.StructField("cat", T.StringType()),
-    T.StructField("subcat", T.StringType()), T.StructField("age", T.IntegerType()),
-    T.StructField("gender", T.IntegerType()), T.StructField("geo", T.IntegerType()),
-    T.StructField("clk", T.IntegerType()), T.StructField("line", T.StringType()),
-])
+class IngestStream:
+    """Continuous ingest: every batch is merged into the impression table."""
 
-
-def decode_batch(batch: DataFrame) -> DataFrame:
-    """Decoded record of each landed copy (exact repeats dropped), with its
-    folder day; the raw text is kept for rejected lines only."""
-    return (L.with_parsed(batch.dropDuplicates(KEY))
-            .select(*KEY, L.day_of_source(F.col("src_file")).alias("day"),
-                    *record_fields(F.col("line"), 1, rejected_text=True)))
-
-
-def _imp_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("imp_id", L.impression_id(F.col("src_file"), F.col("line_no")))
-
-
-class _Job:
-    """A streaming job with its own output folder: the landing log, the
-    stream checkpoint and any state live under ``root``."""
-
-    name = "job"
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = RECORD_SCHEMA):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = LandingLog(spark, self.root, schema)
+    def __init__(self, spark: SparkSession, root: str, days: tuple | None = None):
+        self.spark, self.root, self.days = spark, root.rstrip("/"), days
+        self.table = f"{self.root}/impressions"
 
     def run(self, landing_dir: str, files_per_batch: int | None = None) -> None:
         """Consume every file landed so far, resuming from the checkpoint."""
-        run_available(landing_stream(self.spark, landing_dir, files_per_batch),
-                      self.handle, f"{self.root}/_checkpoint")
+        lines = landing_stream(self.spark, landing_dir, files_per_batch)
+        run_available(lines.writeStream.foreachBatch(self.handle), f"{self.root}/_checkpoint")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.commits.done(batch_id):
-            return
-        attempt = self.log.commits.new_attempt(batch_id)
-        self.apply(batch, batch_id, attempt)
-        self.log.commits.commit(batch_id, attempt)
-
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
-        self.log.write(decode_batch(batch), attempt)
-
-
-class IngestStream(_Job):
-    """Continuous ingest: impression table and quarantine."""
+        run_ingest(self.spark, batch, self.table, self.days)
 
     def impressions(self) -> DataFrame:
-        cur = _imp_id(self.log.current())
-        return cur.where(F.col("reject_reason").isNull()).select(*IMPRESSION_COLUMNS)
+        return read_impressions(self.spark, self.table)
 
     def quarantine(self) -> DataFrame:
-        cur = _imp_id(self.log.current())
-        return cur.where(F.col("reject_reason").isNotNull()).select(
-            "imp_id", "day", "reject_reason", "line")
-
-
-CUBE_SCHEMA = "name string, age int, gender int, geo int, imp bigint, clk bigint"
+        return read_quarantine(self.spark, self.table)
 
-# Buckets of the product cube state: a batch rewrites only the buckets its
-# changes touch.
-STATE_BUCKETS = 64
 
+class CtrTablesStream(IngestStream):
+    """The four training click-rate tables, kept current batch by batch.
 
-class CtrTablesStream(_Job):
-    """The four training CTR tables, kept current batch by batch."""
+    A product's first click brings in its earlier impressions, so the tables are
+    counted anew from the typed rows of the training days."""
 
-    def __init__(self, spark: SparkSession, root: str, train_days: tuple,
-                 buckets: int = STATE_BUCKETS):
-        super().__init__(spark, root)
-        self.train_days = train_days
-        self.buckets = buckets
-
-    def _state_path(self, attempt: str) -> str:
-        return f"{self.root}/state/{attempt}"
-
-    def _map_path(self, attempt: str) -> str:
-        return f"{self.root}/state_maps/{attempt}"
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.hash(F.col("name")), F.lit(self.buckets))
-
-    def _bucket_map(self, attempt: str | None) -> dict:
-        """bucket -> attempt holding its latest version, after ``attempt``."""
-        if attempt is None:
-            return {}
-        text = files.read_small_text(self.spark, self._map_path(attempt))
-        return {int(k): v for k, v in json.loads(text).items()}
-
-    def _last_attempt(self) -> str | None:
-        done = self.log.commits.committed()
-        return done[-1][1] if done else None
-
-    def state(self, buckets: list[int] | None = None) -> DataFrame:
-        """The (name, age, gender, geo) cube after the last committed batch;
-        with ``buckets``, only those buckets."""
-        mapping = self._bucket_map(self._last_attempt())
-        if buckets is not None:
-            mapping = {b: a for b, a in mapping.items() if b in set(buckets)}
-        by_attempt: dict = {}
-        for b, a in mapping.items():
-            by_attempt.setdefault(a, []).append(b)
-        out = self.spark.createDataFrame([], CUBE_SCHEMA)
-        schema = CUBE_SCHEMA + ", bucket int"
-        for a, bs in sorted(by_attempt.items()):
-            part = (self.spark.read.schema(schema).parquet(self._state_path(a))
-                    .where(F.col("bucket").isin(bs)).drop("bucket"))
-            out = out.unionByName(part)
-        return out
-
-    def _contrib(self, current: DataFrame, sign: int) -> DataFrame:
-        rows = current.where(F.col("reject_reason").isNull() & in_days(F.col("day"), self.train_days))
-        return rows.select("name", "age", "gender", "geo", F.lit(sign).cast("bigint").alias("imp"),
-                           (F.coalesce(F.col("clk"), F.lit(0)) * sign).cast("bigint").alias("clk"))
-
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
-        previous = self._last_attempt()
-        decoded = decode_batch(batch).where(in_days(F.col("day"), self.train_days))
-        self.log.write(decoded, attempt)
-        keys = decoded.select("src_file", "line_no").distinct()
-        # The folder days a batch touches: a handful, read from the batch.
-        days = [r["day"] for r in decoded.select("day").distinct().collect()]
-        before = self.log.current(days).join(keys, ["src_file", "line_no"], "left_semi")
-        after = self.log.current(days, [attempt]).join(keys, ["src_file", "line_no"], "left_semi")
-        delta = self._contrib(after, 1).unionByName(self._contrib(before, -1))
-        touched = [r[0] for r in delta.select(self._bucket()).distinct().collect()]
-        mapping = self._bucket_map(previous)
-        if touched:
-            cube = (self.state(touched).unionByName(delta)
-                    .groupBy("name", "age", "gender", "geo")
-                    .agg(F.sum("imp").alias("imp"), F.sum("clk").alias("clk"))
-                    .where(F.col("imp") != 0)
-                    .withColumn("bucket", self._bucket()))
-            cube.write.mode("errorifexists").partitionBy("bucket").parquet(self._state_path(attempt))
-            # A touched bucket left empty is still taken from this attempt.
-            mapping.update({b: attempt for b in touched})
-        files.write_small_text(self.spark, self._map_path(attempt),
-                               json.dumps({str(b): a for b, a in sorted(mapping.items())}))
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        super().handle(batch, batch_id)
+        version = files.new_version(f"{self.root}/tables")
+        clicked = rates.keep_clicked_products(self.impressions())
+        rates.ctr_tables_long(rates.ctr_cube(clicked)).write.parquet(version)
+        files.publish(self.spark, f"{self.root}/tables", version)
 
     def tables(self) -> DataFrame:
-        """All four tables as one long table, over clicked products only."""
-        cube = self.state()
-        clicked = (cube.where(F.col("name").isNotNull()).groupBy("name")
-                   .agg(F.sum("clk").alias("clicks")).where(F.col("clicks") > 0).select("name"))
-        kept = cube.join(clicked, "name", "left_semi")
-        key_cube = kept.groupBy("age", "gender", "geo").agg(F.sum("imp").alias("imp"),
-                                                            F.sum("clk").alias("clk"))
-        return rates.ctr_tables_long(key_cube)
+        """All four tables as one long table, as of the last batch."""
+        return self.spark.read.parquet(files.latest(self.spark, f"{self.root}/tables"))
 
 
 DAILY_SCHEMA = "day date, subcat string, imp bigint, clk bigint, ctr double"
 
 
-class DailySegmentStream(_Job):
+class DailySegmentStream(IngestStream):
     """Daily click rate per subcategory, closing each day after a lateness
     limit. Copies landing at or after ``day + lateness`` never count."""
 
@@ -208,105 +85,62 @@ class DailySegmentStream(_Job):
         super().__init__(spark, root)
         self.lateness = lateness
 
-    def _limit(self, day: F.Column) -> F.Column:
-        # Midnight UTC of the day plus the lateness, independent of the
-        # session time zone.
-        micros = (F.unix_date(day).cast("bigint") * 86_400 + int(self.lateness.total_seconds())) \
-            * 1_000_000
-        return F.timestamp_micros(micros)
-
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
-        decoded = decode_batch(batch)
-        on_time = decoded.where(F.col("landed_at") < self._limit(F.col("day")))
-        self.log.write(on_time, attempt)
-        # The watermark is the latest landing time of any copy seen so far,
-        # late ones included; it is saved with each batch.
-        seen = [t for t in (self._watermark(), decoded.agg(F.max("landed_at")).first()[0])
-                if t is not None]
-        if not seen:
-            return
-        wm = max(seen)
-        files.write_small_text(self.spark, f"{self.root}/watermark/{attempt}", wm.isoformat())
-        # Days whose limit the watermark has passed are closed; each closed
-        # day is emitted once.
-        emitted = self._emitted_days()
-        open_days = (self.log.copies([attempt]).select("day").distinct()
-                     .where(self._limit(F.col("day")) <= F.lit(wm)))
-        closing = [r["day"] for r in open_days.collect() if r["day"] not in emitted]
-        if closing:
-            self._rates(self.log.current(closing, [attempt])).write.mode("errorifexists") \
-                .parquet(f"{self.root}/daily/{attempt}")
-
-    def _watermark(self):
-        done = self.log.commits.committed()
-        if not done:
-            return None
-        path = f"{self.root}/watermark/{done[-1][1]}"
-        if not files.exists(self.spark, path):
-            return None
-        return dt.datetime.fromisoformat(files.read_small_text(self.spark, path))
-
-    def _rates(self, current: DataFrame) -> DataFrame:
-        valid = current.where(F.col("reject_reason").isNull())
-        return (valid.groupBy("day", "subcat")
-                .agg(F.count(F.lit(1)).alias("imp"),
-                     F.coalesce(F.sum("clk"), F.lit(0)).cast("bigint").alias("clk"))
-                .withColumn("ctr", F.col("clk") / F.col("imp")))
-
-    def _emitted_paths(self) -> list[str]:
-        return [f"{self.root}/daily/{a}" for _, a in self.log.commits.committed()
-                if files.exists(self.spark, f"{self.root}/daily/{a}")]
-
-    def _emitted_days(self) -> set:
-        paths = self._emitted_paths()
-        if not paths:
-            return set()
-        return {r["day"] for r in self.spark.read.schema(DAILY_SCHEMA).parquet(*paths)
-                .select("day").distinct().collect()}
+    def _limit(self, day: Column) -> Column:
+        """The end of a day's lateness in microseconds, whatever the session's time zone."""
+        return (F.unix_date(day).cast("bigint") * 86_400 + int(self.lateness.total_seconds())) * 1_000_000
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        landed = F.unix_micros("landed_at")
+        on_time = batch.where(landed < self._limit(L.day_of_source(F.col("src_file"))))
+        super().handle(on_time, batch_id)
+        latest = batch.agg(F.max(landed)).first()[0]
+        if latest is not None:
+            # What lands from now on comes too late for these days, so their rates are final.
+            closing = (self._rates().where(self._limit(F.col("day")) <= latest)
+                       .join(self.closed().select("day").distinct(), "day", "left_anti"))
+            closing.coalesce(1).write.mode("append").parquet(f"{self.root}/daily")
+
+    def _rates(self) -> DataFrame:
+        return daily_segment_rates(self.impressions()).select("day", "subcat", "imp", "clk", "ctr")
 
     def closed(self) -> DataFrame:
         """Rows of the days emitted so far."""
-        paths = self._emitted_paths()
-        if not paths:
+        if not files.exists(self.spark, f"{self.root}/daily"):
             return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return self.spark.read.schema(DAILY_SCHEMA).parquet(*paths)
+        return self.spark.read.schema(DAILY_SCHEMA).parquet(f"{self.root}/daily")
 
     def result(self) -> DataFrame:
         """Closed days as emitted, and the days still open as they stand."""
         closed = self.closed()
-        open_rows = self._rates(self.log.current()).join(
-            closed.select("day").distinct(), "day", "left_anti")
-        return closed.unionByName(open_rows.select(*closed.columns))
-
-
-SCORE_SCHEMA = T.StructType([
-    T.StructField("src_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("landed_at", T.TimestampType()), T.StructField("day", T.DateType()),
-    T.StructField("subcat", T.StringType()), T.StructField("score", T.DoubleType()),
-])
-
-
-class ScoreStream(_Job):
-    """Test-day impressions scored as they land. Every copy is logged with
-    its score (null when the copy is invalid or has no lookup or model), so
-    a re-delivered line's score follows its latest copy."""
-
-    def __init__(self, spark: SparkSession, root: str, test_days: tuple, tables: dict,
-                 models: DataFrame):
-        super().__init__(spark, root, SCORE_SCHEMA)
-        self.test_days = test_days
-        self.tables = tables
-        self.models = models
-
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
-        decoded = decode_batch(batch).where(in_days(F.col("day"), self.test_days))
-        valid = decoded.where(F.col("reject_reason").isNull())
-        scored = score_rows(attach_rates(valid, self.tables), self.models,
-                            ["age_ctr", "gender_ctr", "geo_ctr"])
-        copies = decoded.select(*KEY, "day").join(
-            scored.select(*KEY, "subcat", "score"), KEY, "left")
-        self.log.write(copies, attempt)
+        return closed.unionByName(self._rates().join(closed.select("day").distinct(), "day", "left_anti"))
+
+
+SCORE_SCHEMA = "src_file string, line_no int, landed_at timestamp, subcat string, score double"
+
+
+class ScoreStream:
+    """Impressions of ``days`` scored as they land. Every copy is written with its
+    score, null where it is invalid or lacks a click rate or a model, so that the
+    latest copy of a line decides."""
+
+    def __init__(self, spark: SparkSession, root: str, days: tuple, tables: dict, models: DataFrame):
+        self.spark, self.root, self.days = spark, root.rstrip("/"), days
+        self.tables, self.models = tables, models
+
+    def run(self, landing_dir: str, files_per_batch: int | None = None) -> None:
+        """Consume every file landed so far, resuming from the checkpoint."""
+        lines = restrict_days(landing_stream(self.spark, landing_dir, files_per_batch), self.days)
+        copies = L.with_parsed(lines).select("src_file", "line_no", "landed_at", *record_fields(F.col("line")))
+        scored = score_rows(attach_rates(copies, self.tables, "left"), self.models,
+                            ["age_ctr", "gender_ctr", "geo_ctr"], "left")
+        known = F.when(F.col("age_gender_ctr").isNotNull(), F.col("score"))
+        rows = scored.select("src_file", "line_no", "landed_at", "subcat", known.alias("score"))
+        run_available(rows.writeStream.format("parquet").option("path", f"{self.root}/scores"),
+                      f"{self.root}/_checkpoint")
 
     def result(self) -> DataFrame:
-        cur = _imp_id(self.log.current())
-        return cur.where(F.col("score").isNotNull()).select("imp_id", "subcat", "score")
+        """The score of each line's latest copy."""
+        copies = self.spark.read.schema(SCORE_SCHEMA).parquet(f"{self.root}/scores")
+        return (copies.groupBy("src_file", "line_no").agg(F.max_by(F.struct("subcat", "score"), "landed_at").alias("r"))
+                .where(F.col("r.score").isNotNull())
+                .select(L.impression_id(F.col("src_file"), F.col("line_no")).alias("imp_id"), "r.*"))

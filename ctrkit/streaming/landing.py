@@ -1,35 +1,12 @@
-"""Exactly-once building blocks for the streaming jobs.
-
-A streaming job reads landed log lines with ``readStream`` and handles each
-micro-batch in ``foreachBatch``. Each batch's output goes to a fresh attempt
-folder, and a single commit marker per batch id (written by an atomic
-rename) names the attempt that counts. A batch that is replayed after a
-crash or a restart finds its marker and is skipped; a batch that failed
-before its marker left only an attempt folder nobody reads. Nothing is
-ever overwritten or deleted.
-
-``LandingLog`` keeps every landed copy of a line (with a decoded payload),
-partitioned by day; the current state is resolved on read: per
-(src_file, line_no) the copy with the latest landed_at, so a re-delivery
-replaces an earlier copy whenever it arrives, and exact repeats count once.
-"""
+"""Landing log files as a stream."""
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
-from ctrkit.sources import files
 from ctrkit.sources.log_lines import LOG_LINE_SCHEMA
 
-COMMITS = "_commits"
-COMPACTIONS = "_compactions"
-
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed-lines Parquet files appearing in ``landing_dir``, as a stream."""
@@ -39,150 +16,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has landed so far, then stop. Progress is kept
     in ``checkpoint``, so the next run starts where this one ended."""
-    writer = (stream.writeStream.foreachBatch(handler)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    q = writer.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-
-
-class Commits:
-    """Batch commit markers under ``root/_commits``.
-
-    A job is the only writer of its markers, so the list is read once per
-    run and kept up to date in memory as batches commit.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._known: list[tuple[int, str]] | None = None
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/{COMMITS}/{batch_id:020d}"
-
-    def done(self, batch_id: int) -> bool:
-        return files.exists(self.spark, self._marker(batch_id))
-
-    def new_attempt(self, batch_id: int) -> str:
-        return f"b{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-
-    def commit(self, batch_id: int, attempt: str) -> None:
-        files.write_small_text(self.spark, self._marker(batch_id), attempt)
-        if self._known is not None:
-            self._known = sorted(self._known + [(batch_id, attempt)])
-
-    def committed(self) -> list[tuple[int, str]]:
-        """``(batch_id, attempt)`` of every committed batch, in order."""
-        if self._known is None:
-            names = sorted(n for n in files.list_names(self.spark, f"{self.root}/{COMMITS}")
-                           if n.isdigit())
-            self._known = [(int(n), files.read_small_text(self.spark, f"{self.root}/{COMMITS}/{n}"))
-                           for n in names]
-        return list(self._known)
-
-
-class LandingLog:
-    """Every landed copy of a line with its payload, partitioned by ``day``.
-
-    ``schema`` is the payload written per copy; it must include
-    ``src_file``, ``line_no``, ``landed_at`` and ``day``.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, name: str = "log"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.name = name
-        self.commits = Commits(spark, self.root)
-
-    def table_path(self) -> str:
-        return f"{self.root}/{self.name}"
-
-    def attempt_path(self, attempt: str) -> str:
-        return f"{self.table_path()}/attempt={attempt}"
-
-    def write(self, rows: DataFrame, attempt: str) -> None:
-        """Write a batch's copies to an attempt folder (not yet visible)."""
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists") \
-            .partitionBy("day").parquet(self.attempt_path(attempt))
-
-    def compactions(self) -> list[dict]:
-        """Compaction records in the order they were made."""
-        root = f"{self.root}/{COMPACTIONS}"
-        names = sorted(n for n in files.list_names(self.spark, root) if n.isdigit())
-        return [json.loads(files.read_small_text(self.spark, f"{root}/{n}")) for n in names]
-
-    def compact(self, days: list) -> str | None:
-        """Rewrite the lines of ``days`` as their current copies only.
-
-        Writes one new attempt holding the latest copy of each line of those
-        days, then records (atomically) that reads of those days take that
-        attempt plus batches committed after it, instead of every earlier
-        copy. The current state is unchanged; nothing is deleted. Run it
-        between stream runs (the job is the only writer of its log).
-        """
-        done = self.commits.committed()
-        if not done or not days:
-            return None
-        through = done[-1][0]
-        attempt = f"c{through:020d}-{uuid.uuid4().hex[:12]}"
-        self.write(self.current(days).select(*self.schema.fieldNames()), attempt)
-        record = {"attempt": attempt, "through": through,
-                  "days": sorted(d.isoformat() for d in days)}
-        seq = len(self.compactions())
-        files.write_small_text(self.spark, f"{self.root}/{COMPACTIONS}/{seq:020d}",
-                               json.dumps(record))
-        return attempt
-
-    def copies(self, extra_attempts: list[str] | None = None) -> DataFrame:
-        """All committed copies (plus ``extra_attempts`` not yet committed).
-
-        One table partitioned by (attempt, day); only the committed attempts
-        are read (partition pruning), so a failed attempt is never seen. A
-        compacted day is read from its compaction and the batches after it.
-        """
-        done = self.commits.committed()
-        extra = list(extra_attempts or [])
-        attempts = [a for _, a in done] + extra
-        if not attempts or not files.exists(self.spark, self.table_path()):
-            return self.spark.createDataFrame([], self.schema)
-        data = [f for f in self.schema.fields if f.name != "day"]
-        schema = T.StructType(data + [T.StructField("attempt", T.StringType()),
-                                      T.StructField("day", T.DateType())])
-        # The latest compaction of each day decides which attempts it reads.
-        latest: dict = {}
-        for rec in self.compactions():
-            for d in rec["days"]:
-                latest[d] = rec
-        cond = F.col("attempt").isin(attempts)
-        if latest:
-            compacted = [dt.date.fromisoformat(d) for d in latest]
-            cond = (~F.col("day").isin(compacted) | F.col("day").isNull()) & cond
-            by_rec: dict = {}
-            for d, rec in latest.items():
-                by_rec.setdefault(rec["attempt"], (rec, []))[1].append(dt.date.fromisoformat(d))
-            for rec, rec_days in by_rec.values():
-                allowed = [rec["attempt"]] + [a for b, a in done if b > rec["through"]] + extra
-                cond = cond | (F.col("day").isin(rec_days) & F.col("attempt").isin(allowed))
-        return (self.spark.read.schema(schema).parquet(self.table_path())
-                .where(cond).select(*self.schema.fieldNames()))
-
-    def current(self, days: list | None = None, extra_attempts: list[str] | None = None) -> DataFrame:
-        """Latest copy per (src_file, line_no); with ``days``, only lines of
-        those folder days are read (partition pruning)."""
-        c = self.copies(extra_attempts)
-        if days is not None:
-            c = c.where(F.col("day").isin(list(days)))
-        payload = [f for f in self.schema.fieldNames()
-                   if f not in ("src_file", "line_no", "landed_at")]
-        latest = (c.groupBy("src_file", "line_no")
-                  .agg(F.max_by(F.struct(*payload), "landed_at").alias("r"),
-                       F.max("landed_at").alias("landed_at")))
-        return latest.select("src_file", "line_no", "landed_at", "r.*")
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()

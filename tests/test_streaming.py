@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ctrkit.operators import ingest as ING
 from ctrkit.operators import rates
+from ctrkit.operators.encoding import attach_rates
+from ctrkit.operators.evaluation import score_rows
 from ctrkit.operators.monitoring import daily_segment_rates
 from ctrkit.sources.log_lines import LOG_LINE_SCHEMA
-from ctrkit.streaming.jobs import CtrTablesStream, DailySegmentStream, IngestStream
+from ctrkit.streaming.jobs import CtrTablesStream, DailySegmentStream, IngestStream, ScoreStream
 
 
 def _line(name, subcat, age, gender, geo, clk):
@@ -69,10 +71,10 @@ def test_ingest_stream_equals_batch_and_survives_restart(spark):
     assert _same(job.quarantine(), ING.quarantine(lines))
     ids = {r["imp_id"] for r in job.impressions().collect()}
     assert "implog/2024010900/a.txt:2" not in ids  # its later copy is invalid
-    # A replayed batch id is skipped: no copy is written twice.
-    before = job.log.copies().count()
+    # A repeated batch changes nothing.
     job.handle(spark.createDataFrame(_landings()[0], LOG_LINE_SCHEMA), 0)
-    assert job.log.copies().count() == before
+    assert _same(job.impressions(), ING.ingest_impressions(lines))
+    assert _same(job.quarantine(), ING.quarantine(lines))
 
 
 def test_ctr_stream_equals_batch(spark):
@@ -95,24 +97,40 @@ def test_daily_stream_ignores_late_copies(spark):
     assert job.closed().count() > 0  # the day closed once a copy landed past its limit
 
 
-def test_compaction_keeps_the_current_state(spark):
+def test_repeated_batches_emit_each_day_once(spark):
     root = tempfile.mkdtemp(prefix="ctrkit-stream-", dir="/tmp")
-    job = IngestStream(spark, root)
+    job = DailySegmentStream(spark, root, dt.timedelta(days=4))
+    _feed(spark, job)
+    before = job.closed().collect()
+    for i, rows in enumerate(_landings()):
+        job.handle(spark.createDataFrame(rows, LOG_LINE_SCHEMA), i)
+    assert sorted(before) == sorted(job.closed().collect())
+
+
+def test_scores_follow_the_latest_copy(spark):
+    # Made-up click rates and one made-up model, for kites.
+    bucket = {"age": 13, "gender": 3, "geo": 51}
+    tables = {key: spark.createDataFrame([(i, i / 100) for i in range(1, n + 1)], f"{key} int, {key}_ctr double")
+              for key, n in bucket.items()}
+    tables["age_gender"] = spark.createDataFrame([(a, g, 0.1) for a in range(1, 14) for g in range(1, 4) if (a, g) != (4, 3)],
+                                                 "age int, gender int, age_gender_ctr double")
+    models = spark.createDataFrame([("Kites", -1.0, 1.0, 2.0, 3.0)],
+                                   "subcat string, intercept double, w_agectr double, w_genctr double, w_geoctr double")
+    days = ("2024-01-01", "2024-01-31")
+    job = ScoreStream(spark, tempfile.mkdtemp(prefix="ctrkit-stream-", dir="/tmp"), days, tables, models)
     lines = _feed(spark, job)
-    before_copies = job.log.copies().count()
-    days = [r["day"] for r in job.log.copies().select("day").distinct().collect()]
-    assert job.log.compact(days) is not None
-    assert job.log.copies().count() < before_copies  # replaced copies are no longer read
-    assert _same(job.impressions(), ING.ingest_impressions(lines))
-    assert _same(job.quarantine(), ING.quarantine(lines))
+    rows = attach_rates(ING.ingest_impressions(lines, days), tables)
+    want = score_rows(rows, models, ["age_ctr", "gender_ctr", "geo_ctr"]).select("imp_id", "subcat", "score")
+    assert want.count() == 2  # one kite has no rate for its age and gender
+    assert _same(job.result(), want)
 
 
-def test_redelivery_after_compaction_still_replaces(spark):
+def test_redelivery_replaces(spark):
     root = tempfile.mkdtemp(prefix="ctrkit-stream-", dir="/tmp")
     landing = tempfile.mkdtemp(prefix="ctrkit-landing-", dir="/tmp")
     job = IngestStream(spark, root)
     first, second, _ = _landings()
-    # Made-up late re-delivery of a line that was already compacted.
+    # Made-up late re-delivery of a line.
     again = [("implog/2024010900/a.txt", 1, T0 + dt.timedelta(days=1), _line("P9", "Kites", 5, 2, 9, 0))]
     everything = []
     for i, rows in enumerate([first, second, again]):
@@ -121,8 +139,6 @@ def test_redelivery_after_compaction_still_replaces(spark):
         part = [f for f in os.listdir(f"{landing}/p{i}.tmp") if f.endswith(".parquet")][0]
         os.rename(f"{landing}/p{i}.tmp/{part}", f"{landing}/c{i}-{part}")
         job.run(landing)
-        if i == 1:
-            job.log.compact([dt.date(2024, 1, 9)])
     lines = spark.createDataFrame(everything, LOG_LINE_SCHEMA)
     assert _same(job.impressions(), ING.ingest_impressions(lines))
     row = job.impressions().where(F.col("imp_id") == "implog/2024010900/a.txt:1").first()
