@@ -189,6 +189,12 @@ def _both_windows(spark, root):
     return TrainingSide(valid_rows(staged, TRAIN_DAYS)), valid_rows(staged, TEST_DAYS)
 
 
+def training_and_test_sets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The sampled training days and the test days, encoded from one decode of both."""
+    side, test = _both_windows(spark, root)
+    return side.training_set(), side.test_set(test)
+
+
 def build_test_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The encoded test days as stored in ``out``, a new folder (default: one under
     the checkpoint folder)."""
