@@ -13,8 +13,8 @@ Features are standardized by the row set's mean and sample deviation
 (divisor ``N - 1``); a constant feature gets weight 0. The penalty path runs
 from ``lam_max`` (all weights zero) down to ``ratio * lam_max`` on a log
 scale. Each point is solved exactly by proximal Newton steps with a
-backtracking line search. With three features the quadratic subproblem is
-solved exactly by sign pattern (a 4 x 4 linear system checked against the
+backtracking line search. With up to four features the quadratic subproblem is
+solved exactly by sign pattern (a small linear system checked against the
 optimality conditions); coordinate descent is the fallback. Weights are
 reported on the original feature scale.
 
@@ -154,7 +154,7 @@ def solve(Z, n, c, lam, alpha=ALPHA, theta=None, tol=1e-12, max_newton=200, max_
         g = A.T @ (c - n * p) / N              # gradient of mean log-likelihood
         w = n * p * (1.0 - p) / N
         H = (A * w[:, None]).T @ A + 1e-300 * np.eye(p_dim)
-        exact = _subproblem(g, H, theta, lam, alpha) if p_dim <= 4 else None
+        exact = _subproblem(g, H, theta, lam, alpha) if p_dim <= 5 else None
         # Coordinate descent on the quadratic model around theta, when the
         # exact pattern search does not apply.
         u = theta.copy() if exact is None else exact

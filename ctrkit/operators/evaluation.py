@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrkit.operators.joins import checked_broadcast
+from ctrkit.operators.modelling import WEIGHTS
 from ctrkit.operators.segments import FEATURES
 
 MIN_AUC = 0.1
@@ -42,17 +43,15 @@ def logistic(m: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
 
 
-def score_rows(rows: DataFrame, models: DataFrame, features=FEATURES, how: str = "inner") -> DataFrame:
-    """Adds ``score`` from the model of the row's ``subcat`` (``models``:
-    ``subcat, intercept, w_agectr, w_genctr, w_geoctr``). Rows without a
-    model are left out, or with ``how="left"`` have a null score. The model table has one row per segment and is
-    broadcast after a checked count."""
-    m = checked_broadcast(models.select("subcat", "intercept", "w_agectr", "w_genctr", "w_geoctr"))
-    j = rows.join(m, "subcat", how)
-    s = logistic(margin(F.col("intercept"),
-                        [F.col("w_agectr"), F.col("w_genctr"), F.col("w_geoctr")],
-                        [F.col(f) for f in features]))
-    return j.withColumn("score", s).drop("intercept", "w_agectr", "w_genctr", "w_geoctr")
+def score_rows(rows: DataFrame, models: DataFrame, features=FEATURES, how: str = "inner",
+               weights=WEIGHTS) -> DataFrame:
+    """Adds ``score`` from the model of the row's ``subcat`` (``models``: ``subcat,
+    intercept`` and the weights, in the order of the features). Rows without a
+    model are left out, or with ``how="left"`` have a null score. The model table
+    has one row per segment and is broadcast after a checked count."""
+    m = checked_broadcast(models.select("subcat", "intercept", *weights))
+    s = logistic(margin(F.col("intercept"), [F.col(w) for w in weights], [F.col(f) for f in features]))
+    return rows.join(m, "subcat", how).withColumn("score", s).drop("intercept", *weights)
 
 
 def fixed_score(features=FEATURES, intercept=-4.0, weight=10.0) -> Column:

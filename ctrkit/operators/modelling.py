@@ -30,20 +30,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PATH_SCHEMA = (
     "subcat string, scope string, n bigint, k int, lambda double, lambda_max double, "
-    "deviance double, chosen boolean, intercept double, "
-    "w_agectr double, w_genctr double, w_geoctr double"
+    "deviance double, chosen boolean, intercept double"
 )
-WEIGHTS = ["w_agectr", "w_genctr", "w_geoctr"]
 
 
-def vector_counts(scoped: DataFrame) -> DataFrame:
-    """``subcat, scope, agectr, genctr, geoctr, n, c`` per distinct vector."""
-    return scoped.groupBy("subcat", "scope", *FEATURES).agg(
+def weights_of(features: list[str]) -> list[str]:
+    """The columns that hold the features' weights."""
+    return [f"w_{feature}" for feature in features]
+
+
+WEIGHTS = weights_of(FEATURES)
+
+
+def vector_counts(scoped: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """``subcat, scope``, the features, and rows ``n`` and clicks ``c`` per distinct vector."""
+    return scoped.groupBy("subcat", "scope", *features).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("clk")).cast("bigint").alias("c"))
 
 
-def _path_frame(subcat, scope, path: glm.Path) -> pd.DataFrame:
+def _path_frame(subcat, scope, path: glm.Path, features: list[str]) -> pd.DataFrame:
     chosen = path.chosen()
     return pd.DataFrame({
         "subcat": subcat, "scope": scope, "n": path.n,
@@ -53,35 +59,31 @@ def _path_frame(subcat, scope, path: glm.Path) -> pd.DataFrame:
         "deviance": [p.deviance for p in path.points],
         "chosen": [p.k == chosen for p in path.points],
         "intercept": [p.intercept for p in path.points],
-        "w_agectr": [float(p.weights[0]) for p in path.points],
-        "w_genctr": [float(p.weights[1]) for p in path.points],
-        "w_geoctr": [float(p.weights[2]) for p in path.points],
+        **{name: [float(p.weights[i]) for p in path.points] for i, name in enumerate(weights_of(features))},
     })
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    path = glm.fit_path(pdf[FEATURES].to_numpy(float), pdf["n"].to_numpy(float),
-                        pdf["c"].to_numpy(float))
-    return _path_frame(pdf["subcat"].iloc[0], pdf["scope"].iloc[0], path)
-
-
-def fit_paths(scoped: DataFrame) -> DataFrame:
+def fit_paths(scoped: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """The penalty path of every (segment, scope) row set in ``scoped``
-    (``subcat, scope, agectr, genctr, geoctr, clk``; labels 0/1, both
+    (``subcat, scope``, the features, ``clk``; labels 0/1, both
     classes present). One row per set and path point, ``chosen`` marking
     the selected point."""
-    vectors = materialize(vector_counts(scoped))
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        path = glm.fit_path(pdf[features].to_numpy(float), pdf["n"].to_numpy(float), pdf["c"].to_numpy(float))
+        return _path_frame(pdf["subcat"].iloc[0], pdf["scope"].iloc[0], path, features)
+
+    vectors = materialize(vector_counts(scoped, features))
     # Fits are CPU-bound but carry little data, so adaptive execution would
     # coalesce them into one task; an explicit repartition on the group
     # keys keeps one task per core (the grouping reuses it, no extra shuffle).
     sc = vectors.sparkSession.sparkContext
     parts = max(1, int(sc.defaultParallelism) * 2)
     return (vectors.repartition(parts, "subcat", "scope")
-           .groupBy("subcat", "scope").applyInPandas(_fit_group, PATH_SCHEMA))
+           .groupBy("subcat", "scope").applyInPandas(
+               fit, ", ".join([PATH_SCHEMA, *(f"{name} double" for name in weights_of(features))])))
 
 
 def chosen_fits(paths: DataFrame) -> DataFrame:
     """``subcat, scope, n, lambda_max, lambda, intercept, w_*`` at the chosen
     point of each path."""
-    return paths.where("chosen").select("subcat", "scope", "n", "lambda_max", "lambda",
-                                        "intercept", *WEIGHTS)
+    return paths.where("chosen").drop("k", "deviance", "chosen")

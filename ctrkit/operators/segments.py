@@ -74,13 +74,13 @@ def holdout_split(rows: DataFrame, sizes: DataFrame, order: list[str],
         .drop("pos")
 
 
-def scoped_rows(folded: DataFrame, scopes=("train", "all")) -> DataFrame:
+def scoped_rows(folded: DataFrame, scopes=("train", "all"), features: list[str] = FEATURES) -> DataFrame:
     """The fitted row sets: scope ``train`` is the train fold, scope ``all``
     every row of the segment."""
     parts = []
     for scope in scopes:
         src = folded.where(F.col("fold") == "train") if scope == "train" else folded
-        parts.append(src.select("subcat", F.lit(scope).alias("scope"), *FEATURES, "clk"))
+        parts.append(src.select("subcat", F.lit(scope).alias("scope"), *features, "clk"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

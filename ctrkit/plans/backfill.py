@@ -18,7 +18,7 @@ from ctrkit.operators.daily_counts import LENGTH, daily_counts, days_before, run
 from ctrkit.operators.ingest import ingest_impressions, record_fields
 from ctrkit.operators.joins import checked_broadcast
 from ctrkit.operators.sampling import downsample_negatives
-from ctrkit.plans.preprocess import TRAIN_DAYS, TrainingSide, stage_impressions, valid_rows
+from ctrkit.plans.preprocess import TRAIN_DAYS, TrainingSide
 from ctrkit.session import materialize
 from ctrkit.sources import files
 from ctrkit.sources.log_lines import restrict_days
@@ -101,16 +101,16 @@ def past_rate_rows(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return rows
 
 
-def point_in_time_rows(spark: SparkSession, lines: DataFrame, days: tuple = TRAIN_DAYS,
+def point_in_time_rows(impressions: DataFrame, side: TrainingSide, days: tuple = TRAIN_DAYS,
                        length: int = LENGTH) -> DataFrame:
     """The sampled training rows of ``days``, with rates over the ``length`` days before
-    each row's own day. So no click has a part in its own features."""
+    each row's own day. So no click has a part in its own features.
+
+    ``impressions`` must reach back that far; ``side`` is the training side of ``days``."""
     first, last = _dates(days)
     runs = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    staged = stage_impressions(spark, lines, (days_before(first, length)[0], last))
-    side = TrainingSide(valid_rows(staged, days))
     sampled = downsample_negatives(side.rows, side.n_rows, side.n_clicks, side.factor, side.seed)
-    counts = materialize(daily_counts(valid_rows(staged)))
+    counts = materialize(daily_counts(impressions))
     rates = window_rates(counts.withColumn("windows", run_days_of(F.col("day"), runs, length)))
     return past_rate_rows(sampled, rates).select(
         "imp_id", "name", "cat", "subcat", "age_ctr", "gender_ctr", "geo_ctr", "clk")

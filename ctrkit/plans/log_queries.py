@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ctrkit.operators import ingest as ING
 from ctrkit.operators import rates
+from ctrkit.operators.daily_counts import days_before
 from ctrkit.operators.encoding import first_failed_lookup, attach_rates, tables_from_long
 from ctrkit.operators.sampling import downsample_negatives, sampling_audit
 from ctrkit.operators.spellings import unify_names
@@ -273,7 +274,9 @@ def point_in_time_training_set(spark: SparkSession, root: str, out: str | None =
     """The training set with click rates known before each impression's day, as stored
     in ``out``, a new folder (default: one under the checkpoint folder)."""
     out = out or scratch_path(spark, "point-in-time")
-    files.write_with_schema(point_in_time_rows(spark, landed(spark, root)), out)
+    staged = stage_impressions(spark, landed(spark, root), (days_before(TRAIN_DAYS[0])[0], TRAIN_DAYS[1]))
+    side = TrainingSide(valid_rows(staged, TRAIN_DAYS))
+    files.write_with_schema(point_in_time_rows(valid_rows(staged), side), out)
     return files.read_with_schema(spark, out)
 
 

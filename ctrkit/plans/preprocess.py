@@ -138,11 +138,12 @@ class TrainingSide:
         return spark.createDataFrame(
             [(n, c, (c / n) if n else 0.0)], "total_imp bigint, total_clk bigint, overall_ctr double")
 
-    def training_set(self) -> DataFrame:
-        """The sampled training rows (``imp_id`` kept for ordering and joins)."""
+    def training_set(self, *more: str) -> DataFrame:
+        """The sampled training rows (``imp_id`` kept for ordering and joins), with any
+        ``more`` of the encoded columns."""
         sampled = downsample_negatives(self.encoded(), self.n_rows, self.n_clicks,
                                        self.factor, self.seed)
-        return sampled.select(*TRAINING_COLUMNS)
+        return sampled.select(*TRAINING_COLUMNS, *more)
 
     def test_set(self, test_impressions: DataFrame) -> DataFrame:
         """Test rows encoded with the training tables; no filter, no sampling."""

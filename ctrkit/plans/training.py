@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ctrkit.operators import evaluation as EV
 from ctrkit.operators.joins import checked_broadcast
-from ctrkit.operators.modelling import WEIGHTS, chosen_fits, fit_paths, vector_counts
+from ctrkit.operators.modelling import WEIGHTS, chosen_fits, fit_paths, vector_counts, weights_of
 from ctrkit.operators.segments import (FEATURES, MIN_ROWS, class_presence, holdout_split,
                                        scoped_rows, segment_sizes)
 from ctrkit.session import materialize
@@ -61,14 +61,14 @@ def training_set_rows(training_set: DataFrame) -> DataFrame:
 class SegmentTraining:
     """The whole training of one rows table against one segment list.
 
-    ``rows``: ``subcat``, the ``order`` columns, the three features and
+    ``rows``: ``subcat``, the ``order`` columns, the ``features`` and
     ``clk``. Intermediate tables that several outputs share are
     checkpointed once.
     """
 
     def __init__(self, rows: DataFrame, segments: DataFrame, order: list[str],
-                 min_rows: int = MIN_ROWS, min_auc: float = EV.MIN_AUC):
-        self.min_auc = min_auc
+                 min_rows: int = MIN_ROWS, min_auc: float = EV.MIN_AUC, features: list[str] = FEATURES):
+        self.min_auc, self.features, self.weights = min_auc, features, weights_of(features)
         self.sizes = materialize(segment_sizes(rows, segments, min_rows))
         self.folded = holdout_split(rows, self.sizes, order)
         presence = class_presence(self.folded)
@@ -83,7 +83,8 @@ class SegmentTraining:
 
     def holdout_paths(self) -> DataFrame:
         if self._holdout is None:
-            self._holdout = materialize(fit_paths(scoped_rows(self.fittable_rows, ("train",))))
+            self._holdout = materialize(fit_paths(
+                scoped_rows(self.fittable_rows, ("train",), self.features), self.features))
         return self._holdout
 
     def holdout_fits(self) -> DataFrame:
@@ -92,8 +93,8 @@ class SegmentTraining:
     def validation_counts(self) -> DataFrame:
         """Validation vectors scored by the holdout model, as score counts."""
         vectors = vector_counts(self.fittable_rows.where(F.col("fold") == "valid")
-                                .withColumn("scope", F.lit("valid")))
-        scored = EV.score_rows(vectors, self.holdout_fits())
+                                .withColumn("scope", F.lit("valid")), self.features)
+        scored = EV.score_rows(vectors, self.holdout_fits(), self.features, weights=self.weights)
         return EV.score_counts(scored, count="n", clicks="c")
 
     def evaluation(self) -> DataFrame:
@@ -111,12 +112,12 @@ class SegmentTraining:
         """Coefficients of the passing segments, fitted on all their rows."""
         passed = checked_broadcast(self.evaluation().where("passed").select("subcat"))
         rows = self.fittable_rows.join(passed, "subcat", "left_semi")
-        return chosen_fits(fit_paths(scoped_rows(rows, ("all",))))
+        return chosen_fits(fit_paths(scoped_rows(rows, ("all",), self.features), self.features))
 
     def report(self) -> DataFrame:
         if self._report is None:
             ev = self.evaluation()
-            refit = self.refit().select("subcat", "intercept", *WEIGHTS)
+            refit = self.refit().select("subcat", "intercept", *self.weights)
             j = (self.sizes.join(self.presence, "subcat", "left")
                  .join(ev, "subcat", "left").join(refit, "subcat", "left"))
             status = (F.when(~F.col("eligible"), F.lit("too_few_rows"))
@@ -126,7 +127,7 @@ class SegmentTraining:
             ok = status == "ok"
             self._report = materialize(j.select(
                 "subcat", status.alias("status"), "n_rows",
-                *[F.when(ok, F.col(c)).alias(c) for c in ["intercept", *WEIGHTS, *METRICS]]))
+                *[F.when(ok, F.col(c)).alias(c) for c in ["intercept", *self.weights, *METRICS]]))
         return self._report
 
 
