@@ -74,12 +74,18 @@ def validate_records(lines: DataFrame, days: tuple | None = None) -> DataFrame:
                       "reject_reason")
 
 
+def checked_lines(lines: DataFrame, days: tuple | None = None) -> DataFrame:
+    """``imp_id, day, reject_reason, line`` for each current line; the reason and the raw
+    text are null for valid ones."""
+    reason = L.parsed_reason()
+    return current_lines(lines, days, payload=[
+        reason.alias("reject_reason"), F.when(reason.isNotNull(), F.col("line")).alias("line")]) \
+        .select("imp_id", "day", "reject_reason", "line")
+
+
 def quarantine(lines: DataFrame, days: tuple | None = None) -> DataFrame:
     """Rejected current lines with their day, reason and raw text."""
-    cur = current_lines(lines, days, payload=[
-        L.parsed_reason().alias("reject_reason"), F.col("line")])
-    return (cur.where(F.col("reject_reason").isNotNull())
-            .select("imp_id", "day", "reject_reason", "line"))
+    return checked_lines(lines, days).where(F.col("reject_reason").isNotNull())
 
 
 def reject_summary(lines: DataFrame, days: tuple | None = None) -> DataFrame:

@@ -61,9 +61,12 @@ def scan_impression_logs(spark: SparkSession, root: str) -> DataFrame:
 def validate_log_records(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     """Whether each current line is valid. Rejected lines go to a quarantine table at
     ``rejects``, a new folder (default: one under the checkpoint folder)."""
-    lines = landed(spark, root)
-    ING.quarantine(lines).write.parquet(rejects or scratch_path(spark, "quarantine"))
-    return ING.validate_records(lines)
+    path = scratch_path(spark, "checked-lines")
+    ING.checked_lines(landed(spark, root)).write.parquet(path)
+    checked = spark.read.parquet(path)  # both results come from one pass over the log
+    rejected = F.col("reject_reason").isNotNull()
+    checked.where(rejected).write.parquet(rejects or scratch_path(spark, "quarantine"))
+    return checked.select("imp_id", "day", (~rejected).alias("valid"), "reject_reason")
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
