@@ -51,6 +51,14 @@ def test_quality_counts(spark, docs):
     assert judge(docs.limit(0), labels).count() == 0
 
 
+def test_quality_counts_word_order(spark):
+    """Two texts of the same words: the one in the trusted order scores higher."""
+    docs = spark.createDataFrame([(0, "red apple " * 40), (1, "red " * 40 + "apple " * 40)], "doc_id int, text string")
+    labels = spark.createDataFrame([(0, 1)], "doc_id int, quality int")
+    scores = {row.doc_id: row.score for row in judge(docs, labels).collect()}
+    assert scores[0] > scores[1]
+
+
 def test_near_duplicates(docs):
     found = {row.doc_id: row for row in near_duplicates(docs).collect()}
     groups = {i: found[i].component_id for i in found}
