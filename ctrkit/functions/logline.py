@@ -99,6 +99,23 @@ def parsed_reason() -> Column:
     return F.col(REJECT)
 
 
+def _slots(fields: Column, block: str) -> Column:
+    """The texts of a block's slots; fewer where the line is shorter."""
+    start, width = BLOCKS[block]
+    return F.slice(fields, start + 1, width)
+
+
+def _written_clean(fields: Column, block: str) -> Column:
+    """Whether a complete block is written as one ``1`` among ``0``.
+
+    Nearly every block is. These are tested and read by whole-array functions:
+    an expression for every slot would make the generated code so long that
+    the JVM only interprets it, some thirty times slower.
+    """
+    slots = _slots(fields, block)
+    return (F.array_remove(slots, "0") == F.array(F.lit("1"))) & (F.size(slots) == BLOCKS[block][1])
+
+
 def block_sum(fields: Column, block: str, base: int = 1, lenient: bool = False) -> Column:
     """Weighted sum of a one-hot block: slot k (1-based) weighs k - 1 + base.
 
@@ -107,38 +124,25 @@ def block_sum(fields: Column, block: str, base: int = 1, lenient: bool = False)
     and the sum is null when any slot is absent or not an integer; otherwise
     the slots are assumed already validated.
     """
-    start, width = BLOCKS[block]
-    total = None
-    for k in range(1, width + 1):
-        raw = field(fields, start + k - 1)
-        v = strict_int(raw, strip=True) if lenient else raw.try_cast("bigint")
-        term = v * F.lit(k - 1 + base)
-        total = term if total is None else total + term
-    return total.try_cast("int")
+    slots = _slots(fields, block)
+    value = (lambda x: strict_int(x, strip=True)) if lenient else (lambda x: x.try_cast("bigint"))
+    total = F.aggregate(F.transform(slots, lambda x, i: value(x) * (i + base)),
+                        F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return (F.when(_written_clean(fields, block), (F.array_position(slots, "1") - 1 + base).cast("int"))
+            .when(F.size(slots) == BLOCKS[block][1], total.try_cast("int")))
 
 
 def slots_set(fields: Column, block: str) -> Column:
     """Number of slots in a block whose value is not 0."""
-    start, width = BLOCKS[block]
-    total = None
-    for k in range(width):
-        term = F.when(field(fields, start + k).try_cast("bigint") != 0, 1).otherwise(0)
-        total = term if total is None else total + term
-    return total
+    return F.when(_written_clean(fields, block), 1).otherwise(
+        F.size(F.filter(_slots(fields, block), lambda x: x.try_cast("bigint") != 0)))
 
 
 def is_clean_one_hot(fields: Column, block: str) -> Column:
     """Exactly one slot is 1 and all others are 0."""
-    start, width = BLOCKS[block]
-    ones = None
-    zeros = None
-    for k in range(width):
-        v = field(fields, start + k).try_cast("bigint")
-        one = F.when(v == 1, 1).otherwise(0)
-        zero = F.when(v == 0, 1).otherwise(0)
-        ones = one if ones is None else ones + one
-        zeros = zero if zeros is None else zeros + zero
-    return (ones == 1) & (zeros == width - 1)
+    slots = _slots(fields, block)
+    count = lambda n: F.size(F.filter(slots, lambda x: x.try_cast("bigint") == n))
+    return _written_clean(fields, block) | ((count(1) == 1) & (count(0) == BLOCKS[block][1] - 1))
 
 
 def click(fields: Column) -> Column:

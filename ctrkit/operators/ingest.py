@@ -146,19 +146,15 @@ def one_hot_anomalies(lines: DataFrame, days: tuple | None = None) -> DataFrame:
     one-based sums. Only the few anomalous blocks cross the shuffle."""
     fields = L.parsed_fields()
     ok = L.parsed_reason().isNull()
-    per_block = F.filter(F.array(*[
-        F.struct(F.lit(b).alias("block"),
-                 L.is_clean_one_hot(fields, b).alias("clean"),
-                 L.slots_set(fields, b).cast("int").alias("n_set"),
-                 L.block_sum(fields, b, base=0).alias("strict_bucket"),
-                 L.block_sum(fields, b, base=1).alias("lenient_bucket"))
-        for b in ("age", "gender", "geo")
-    ]), lambda x: ~x["clean"])
-    cur = current_lines(lines, days, payload=[
-        F.when(ok, per_block).otherwise(F.array().cast(
-            "array<struct<block:string,clean:boolean,n_set:int,"
-            "strict_bucket:int,lenient_bucket:int>>")).alias("blocks")])
-    return (cur.select("imp_id", F.explode("blocks").alias("b"))
+    blocks = F.array(*[
+        F.when(~L.is_clean_one_hot(fields, b), F.struct(
+            F.lit(b).alias("block"),
+            L.slots_set(fields, b).cast("int").alias("n_set"),
+            L.block_sum(fields, b, base=0).alias("strict_bucket"),
+            L.block_sum(fields, b, base=1).alias("lenient_bucket")))
+        for b in L.BLOCKS])
+    cur = current_lines(lines, days, payload=[F.when(ok, blocks).alias("blocks")])
+    return (cur.select("imp_id", F.explode("blocks").alias("b")).where(F.col("b").isNotNull())
             .select("imp_id", "b.block", "b.n_set", "b.strict_bucket", "b.lenient_bucket"))
 
 
