@@ -154,15 +154,16 @@ def read_log_folders(spark: SparkSession, root: str, days: tuple | None = None)
     saved = spark.read.parquet(path)
     file = Window.partitionBy("path")
     before = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    name = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)$", 1), F.lit("+"), F.lit("%2B")))
     splits = (saved.groupBy("path", "split")
               .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.max("size").alias("size"),
                    F.sum(F.octet_length("value") + 1).alias("bytes"))
-              .select("path", "split", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
+              .select("path", "split", name.alias("src_file"), "first",
+                      F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
                       # The reader drops a byte-order mark, which leaves its three bytes unaccounted for;
                       # one less where the last line has no LF.
                       (F.col("size") - F.sum("bytes").over(file)).isin(2, 3).alias("marked")))
     line_no = F.col("before") + F.col("place") - F.col("first") + 1
     value = F.when(F.col("marked") & (line_no == 1), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
-    name = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)$", 1), F.lit("+"), F.lit("%2B")))
     return saved.drop("size").join(checked_broadcast(splits), ["path", "split"]).select(
-        name.alias("src_file"), line_no.cast("int").alias("line_no"), "landed_at", value.alias("line"))
+        "src_file", line_no.cast("int").alias("line_no"), "landed_at", value.alias("line"))

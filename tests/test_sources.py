@@ -60,3 +60,14 @@ def test_day_range_reaches_the_scan(spark, small_dir, capsys):
     lines.explain()
     pushed = capsys.readouterr().out.split("PushedFilters:")[1]
     assert "GreaterThanOrEqual(src_file,implog/20240108)" in pushed
+
+
+def test_file_names_are_worked_out_once_per_split(spark, tmp_path, capsys):
+    folder = tmp_path / "implog" / "2024010800"
+    folder.mkdir(parents=True)
+    (folder / "a+b c.txt").write_text("x\ny\n")
+    lines = read_log_folders(spark, str(tmp_path / "implog"))
+    assert {row.src_file for row in lines.collect()} == {"implog/2024010800/a+b c.txt"}
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "regexp_extract" not in plan and "decode" not in plan.lower()
