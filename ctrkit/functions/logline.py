@@ -63,9 +63,15 @@ def strict_int(c: Column, strip: bool = False) -> Column:
     return F.when(v.rlike(STRICT_INT), v.try_cast("bigint"))
 
 
-# Columns added by ``with_parsed``: the split fields and the reject reason.
+# Columns added by ``with_parsed``: the fields, the reject reason, and for each
+# block the place of its slot in a tidy line (see there).
 FIELDS = "_fields"
 REJECT = "_reject"
+_PLACES = {block: f"_{block}_place" for block in BLOCKS}
+_HEAD, _GAPS = "_head", "_gaps"
+
+# Fields 3 to 69 with no slot set, each with the comma that ends it.
+_UNSET = "0," * _SLOT_FIELDS
 
 
 def reject_reason(line: Column, fields: Column | None = None) -> Column:
@@ -79,19 +85,37 @@ def reject_reason(line: Column, fields: Column | None = None) -> Column:
 
 
 def with_parsed(df, line: str = "line"):
-    """Adds the split fields (``_fields``) and the reject reason
-    (``_reject``) of each line as columns.
-
-    Decoders read many fields and test the reason in every output column;
-    computing both once as columns lets the generated code evaluate them
-    once per row instead of once per use (about ten times faster than
-    repeating the split and the validity regex in each expression).
+    """Adds the fields and the reject reason of each line as columns, for the
+    functions below. Computed once here, the generated code evaluates them
+    once per row instead of once per use.
+
+    Nearly every line is tidy: 72 fields, each slot a plain ``0`` or ``1``,
+    and one ``1`` in every block. The text before each ``1`` then tells which
+    slot it is. So a tidy line is split into its three names and the rest
+    only; splitting off all 72 fields and matching ``VALID_LINE``, as other
+    lines need, takes several times as long.
     """
-    parsed = df.withColumn(FIELDS, split_fields(F.col(line)))
-    return parsed.withColumn(REJECT, reject_reason(F.col(line), F.col(FIELDS)))
+    text, rest, gaps = F.col(line), field(F.col(_HEAD), 3), F.col(_GAPS)
+    found = df.withColumn(_HEAD, F.split(text, ",", 4)).withColumn(_GAPS, F.split(rest, "1", 5))
+    tidy = F.startswith(F.replace(rest, F.lit("1"), F.lit("0")), F.lit(_UNSET)) \
+        & (F.octet_length(rest) - F.octet_length(F.substring_index(rest, ",", -2)) == len(_UNSET))
+    at = F.octet_length(field(gaps, 0))  # where the next 1 stands; past the end after the last
+    places = {}
+    for i, (block, (start, width)) in enumerate(BLOCKS.items(), 1):
+        first = 2 * (start - AGE_BLOCK[0])
+        tidy &= (at >= first) & (at < first + 2 * width)
+        places[block] = F.shiftright(at - first, 1) + 1
+        at = at + 1 + F.octet_length(field(gaps, i))
+    tidy &= at >= len(_UNSET)
+    return (found.withColumn("_tidy", F.coalesce(tidy, F.lit(False)))
+            .withColumns({_PLACES[block]: F.when(F.col("_tidy"), place) for block, place in places.items()}
+                         | {FIELDS: F.when(F.col("_tidy"), F.col(_HEAD)).otherwise(split_fields(text))})
+            .withColumn(REJECT, F.when(~F.col("_tidy"), reject_reason(text, F.col(FIELDS))))
+            .drop(_HEAD, _GAPS, "_tidy"))
 
 
 def parsed_fields() -> Column:
+    """The fields of a parsed line; those after the third are one text if it is tidy."""
     return F.col(FIELDS)
 
 
@@ -99,23 +123,17 @@ def parsed_reason() -> Column:
     return F.col(REJECT)
 
 
+def _place(block: str) -> Column:
+    """The place (from 1) of the slot set in a block of a tidy line, else null."""
+    return F.col(_PLACES[block])
+
+
 def _slots(fields: Column, block: str) -> Column:
-    """The texts of a block's slots; fewer where the line is shorter."""
+    """The texts of a block's slots in a line that is not tidy; fewer where it is shorter."""
     start, width = BLOCKS[block]
     return F.slice(fields, start + 1, width)
 
 
-def _written_clean(fields: Column, block: str) -> Column:
-    """Whether a complete block is written as one ``1`` among ``0``.
-
-    Nearly every block is. These are tested and read by whole-array functions:
-    an expression for every slot would make the generated code so long that
-    the JVM only interprets it, some thirty times slower.
-    """
-    slots = _slots(fields, block)
-    return (F.array_remove(slots, "0") == F.array(F.lit("1"))) & (F.size(slots) == BLOCKS[block][1])
-
-
 def block_sum(fields: Column, block: str, base: int = 1, lenient: bool = False) -> Column:
     """Weighted sum of a one-hot block: slot k (1-based) weighs k - 1 + base.
 
@@ -123,18 +141,22 @@ def block_sum(fields: Column, block: str, base: int = 1, lenient: bool = False)
     slots add up. With ``lenient`` each slot is read after stripping blanks,
     and the sum is null when any slot is absent or not an integer; otherwise
     the slots are assumed already validated.
+
+    Lines that are not tidy are read by whole-array functions: an expression
+    for every slot would make the generated code so long that the JVM only
+    interprets it, some thirty times slower.
     """
     slots = _slots(fields, block)
     value = (lambda x: strict_int(x, strip=True)) if lenient else (lambda x: x.try_cast("bigint"))
     total = F.aggregate(F.transform(slots, lambda x, i: value(x) * (i + base)),
                         F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return (F.when(_written_clean(fields, block), (F.array_position(slots, "1") - 1 + base).cast("int"))
+    return (F.when(_place(block).isNotNull(), _place(block) - 1 + base)
             .when(F.size(slots) == BLOCKS[block][1], total.try_cast("int")))
 
 
 def slots_set(fields: Column, block: str) -> Column:
     """Number of slots in a block whose value is not 0."""
-    return F.when(_written_clean(fields, block), 1).otherwise(
+    return F.when(_place(block).isNotNull(), 1).otherwise(
         F.size(F.filter(_slots(fields, block), lambda x: x.try_cast("bigint") != 0)))
 
 
@@ -142,19 +164,22 @@ def is_clean_one_hot(fields: Column, block: str) -> Column:
     """Exactly one slot is 1 and all others are 0."""
     slots = _slots(fields, block)
     count = lambda n: F.size(F.filter(slots, lambda x: x.try_cast("bigint") == n))
-    return _written_clean(fields, block) | ((count(1) == 1) & (count(0) == BLOCKS[block][1] - 1))
+    return _place(block).isNotNull() | ((count(1) == 1) & (count(0) == BLOCKS[block][1] - 1))
 
 
 def click(fields: Column) -> Column:
     """Click field stripped of blanks and CR, as an int if it is a strict
     integer, else null."""
-    return strict_int(field(fields, CLICK_FIELD), strip=True).try_cast("int")
+    text = F.when(_place("age").isNotNull(), F.substring_index(field(fields, 3), ",", -1)) \
+        .otherwise(field(fields, CLICK_FIELD))
+    return strict_int(text, strip=True).try_cast("int")
 
 
 def day_of_source(src_file: Column) -> Column:
     """Impression day named by the ``yyyyMMdd00`` folder of a log file path."""
     folder = F.regexp_extract(src_file, r"([0-9]{8})[0-9]{2}/[^/]*$", 1)
-    return F.try_to_date(F.when(folder != "", folder), "yyyyMMdd")
+    # As yyyy-MM-dd, which casts faster than a date parsed by a pattern.
+    return F.concat_ws("-", *(F.substring(folder, at, n) for at, n in ((1, 4), (5, 2), (7, 2)))).try_cast("date")
 
 
 def impression_id(src_file: Column, line_no: Column) -> Column:

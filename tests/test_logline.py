@@ -30,6 +30,20 @@ def test_lenient_sums_need_every_slot(spark):
     assert dict(map(tuple, found)) == lines
 
 
+def test_tidy_lines_skip_the_full_split(spark):
+    """Lines with one plain 1 in every block are split into names and the rest; all others as before."""
+    tidy, flags = _line("0,1,0"), ",0,1"
+    lines = {tidy: (None, 4, 2, 1), tidy + "\r": (None, 4, 2, 1), tidy[:-1] + "1,": ("width", 73, None, None),
+             tidy.removesuffix(flags) + ",1,x1": (None, 4, 2, None), tidy.removesuffix(flags) + ",1": ("width", 71, None, None),
+             "é," + tidy: ("width", 73, None, None), _line("0,1 ,0"): ("slot", 72, None, None),
+             _line("0,0,0"): (None, 72, 0, 1), _line("1,1,0"): (None, 72, 3, 1), "": ("width", 1, None, None)}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    fields, ok = L.parsed_fields(), L.parsed_reason().isNull()
+    found = L.with_parsed(rows).select("line", L.parsed_reason(), F.size(fields), F.when(ok, L.block_sum(fields, "gender")),
+                                       F.when(ok, L.click(fields))).collect()
+    assert {row[0]: tuple(row[1:]) for row in found} == lines
+
+
 def test_generated_code_stays_short(spark, capsys):
     """The JVM compiles short methods only, so no decoder may have an expression for every slot."""
     lines = spark.createDataFrame([], "src_file string, line_no int, landed_at timestamp, line string")
