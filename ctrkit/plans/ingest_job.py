@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrkit.functions.logline import day_of_source
-from ctrkit.operators.ingest import IMPRESSION_COLUMNS, decoded_current
+from ctrkit.operators.ingest import IMPRESSION_COLUMNS, record_fields
 from ctrkit.sources import files
-from ctrkit.sources.log_lines import read_log_folders, restrict_days
+from ctrkit.sources.log_lines import latest_copies, parsed_copies, read_log_folders, restrict_days
 
 STORED = ("imp_id string, src_file string, line_no bigint, landed_at timestamp, reject_reason string, "
           "name string, cat string, subcat string, age int, gender int, geo int, clk int, line string, day date")
@@ -57,14 +57,15 @@ def run_ingest(spark: SparkSession, lines: DataFrame, table_root: str,
                days: tuple | None = None) -> None:
     """Upsert ``lines`` (optionally only those of ``days``) into the table at ``table_root``."""
     columns = spark.createDataFrame([], STORED).columns
-    rows = decoded_current(lines, days, rejected_text=True).select(*columns)
+    copies = parsed_copies(lines, days, record_fields(F.col("line"), rejected_text=True))
     versions = _day_versions(spark, table_root)
     touched = _touched_days(lines, days) if versions else set()
     stored = {day: version for day, version in versions.items() if day in touched}
-    if stored:
-        rows = (rows.union(_read_days(spark, table_root, stored).select(*columns))
-                .groupBy("src_file", "line_no")
-                .agg(F.max_by(F.struct(*columns), "landed_at").alias("r")).select("r.*"))
+    if stored:  # new and stored copies meet in one shuffle
+        record = F.struct(*copies.schema["r"].dataType.names).alias("r")
+        copies = copies.union(_read_days(spark, table_root, stored)
+                              .select("src_file", "line_no", "landed_at", record))
+    rows = latest_copies(copies).select(*columns)
     path = files.new_version(table_root, "version=run")
     # Rows of a day come together, split by size, so files follow the data and not the tasks.
     rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)

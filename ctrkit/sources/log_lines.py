@@ -90,11 +90,21 @@ def current_lines(lines: DataFrame, days: tuple | None = None,
 
     Returns ``imp_id, day, src_file, line_no, landed_at`` and the payload.
     """
+    return latest_copies(parsed_copies(lines, days, payload))
+
+
+def parsed_copies(lines: DataFrame, days: tuple | None = None,
+                  payload: list[Column] | None = None) -> DataFrame:
+    """Every landed row with its payload (see ``current_lines``) as one struct ``r``."""
     cols = payload if payload is not None else [F.col("line")]
+    return L.with_parsed(restrict_days(lines, days)).select(
+        "src_file", "line_no", "landed_at", F.struct(*cols).alias("r"))
+
+
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """The latest copy of each line, its payload ``r`` as columns (see ``current_lines``)."""
     latest = (
-        L.with_parsed(restrict_days(lines, days))
-        .select("src_file", "line_no", "landed_at", F.struct(*cols).alias("r"))
-        .groupBy("src_file", "line_no")
+        copies.groupBy("src_file", "line_no")
         .agg(F.max_by("r", "landed_at").alias("r"),
              F.max("landed_at").alias("landed_at"))
     )
