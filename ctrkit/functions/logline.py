@@ -178,8 +178,9 @@ def click(fields: Column) -> Column:
 def day_of_source(src_file: Column) -> Column:
     """Impression day named by the ``yyyyMMdd00`` folder of a log file path."""
     folder = F.regexp_extract(src_file, r"([0-9]{8})[0-9]{2}/[^/]*$", 1)
-    # As yyyy-MM-dd, which casts faster than a date parsed by a pattern.
-    return F.concat_ws("-", *(F.substring(folder, at, n) for at, n in ((1, 4), (5, 2), (7, 2)))).try_cast("date")
+    # As yyyy-MM-dd, which casts faster than a date parsed by a pattern. Hyphens are put in from
+    # the right; naming the folder once for each part would match the path three times.
+    return F.overlay(F.overlay(folder, F.lit("-"), 7, 0), F.lit("-"), 5, 0).try_cast("date")
 
 
 def impression_id(src_file: Column, line_no: Column) -> Column:

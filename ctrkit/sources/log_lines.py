@@ -51,10 +51,12 @@ def day_range(first: str | dt.date, last: str | dt.date) -> tuple[dt.date, dt.da
 
 
 def in_days(day: Column, days: tuple | None) -> Column | None:
+    """Whether a day is within ``days`` (inclusive); null is in none. The range is compared in one step, by the
+    distance from its middle, since Spark works out ``day`` anew for each comparison."""
     if days is None:
         return None
-    a, b = day_range(*days)
-    return day.between(F.lit(a), F.lit(b))
+    first, last = ((d - dt.date(1970, 1, 1)).days for d in day_range(*days))
+    return F.coalesce(F.abs(F.unix_date(day) * 2 - (first + last)) <= last - first, F.lit(False))
 
 
 def restrict_days(lines: DataFrame, days: tuple | None) -> DataFrame:

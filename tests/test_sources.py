@@ -71,3 +71,14 @@ def test_file_names_are_worked_out_once_per_split(spark, tmp_path, capsys):
     lines.explain()
     plan = capsys.readouterr().out
     assert "regexp_extract" not in plan and "decode" not in plan.lower()
+
+
+def test_the_day_of_a_path_is_found_once_per_row(spark, capsys):
+    """Spark works out an expression anew wherever it is named, and matching a path is slow."""
+    days = {"implog/2024010700/a": False, "implog/2024010800/a": True, "x/12024011000/a": True, "2024011100/a": False,
+            "implog/2024013200/a": False, "implog/20240109/a": False, "implog/2024010900/b/a": False, "": False}
+    lines = spark.createDataFrame([(path,) for path in days], "src_file string")
+    chosen = restrict_days(lines, ("2024-01-08", "2024-01-10"))
+    assert {row.src_file for row in chosen.collect()} == {path for path, kept in days.items() if kept}
+    chosen.explain()
+    assert capsys.readouterr().out.count("regexp_extract(") == 1
