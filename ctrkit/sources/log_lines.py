@@ -86,9 +86,8 @@ def current_lines(lines: DataFrame, days: tuple | None = None,
     first keeps the exchange narrow; a derived value of the latest copy equals
     the value derived from the latest line.
 
-    One hash shuffle on (src_file, line_no) with map-side partial
-    aggregation, so exact repeats collapse before the exchange. The key is
-    one line, so no key can be hot.
+    One hash shuffle on (src_file, line_no). The key is one line, so no key
+    can be hot.
 
     Returns ``imp_id, day, src_file, line_no, landed_at`` and the payload.
     """
@@ -104,9 +103,13 @@ def parsed_copies(lines: DataFrame, days: tuple | None = None,
 
 
 def latest_copies(copies: DataFrame) -> DataFrame:
-    """The latest copy of each line, its payload ``r`` as columns (see ``current_lines``)."""
+    """The latest copy of each line, its payload ``r`` as columns (see ``current_lines``).
+
+    Rows are dealt out by line first. Aggregating them before the shuffle too would sort
+    them a second time, and few lines have a copy to save.
+    """
     latest = (
-        copies.groupBy("src_file", "line_no")
+        copies.repartition("src_file", "line_no").groupBy("src_file", "line_no")
         .agg(F.max_by("r", "landed_at").alias("r"),
              F.max("landed_at").alias("landed_at"))
     )

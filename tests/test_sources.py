@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from ctrkit.sources.log_lines import read_log_folders, restrict_days
+from ctrkit.sources.log_lines import current_lines, read_log_folders, restrict_days
 
 
 def test_day_folders_keep_every_line(spark):
@@ -82,3 +82,10 @@ def test_the_day_of_a_path_is_found_once_per_row(spark, capsys):
     assert {row.src_file for row in chosen.collect()} == {path for path, kept in days.items() if kept}
     chosen.explain()
     assert capsys.readouterr().out.count("regexp_extract(") == 1
+
+
+def test_copies_of_lines_are_sorted_once(spark, capsys):
+    """Lines need no order before they are dealt out, only where their copies meet."""
+    lines = spark.createDataFrame([], "src_file string, line_no int, landed_at timestamp, line string")
+    current_lines(lines.where("line_no > 0")).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
