@@ -68,7 +68,7 @@ def run_ingest(spark: SparkSession, lines: DataFrame, table_root: str,
     rows = latest_copies(copies).select(*columns)
     path = files.new_version(table_root, "version=run")
     # Rows of a day come together, split by size, so files follow the data and not the tasks.
-    rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    files.write_partitions(rows.hint("rebalance", "day"), "day", path)
     name = path.split("/")[-1]
     versions |= {day: name for day in files.list_names(spark, path) if day.startswith("day=")}
     written = spark.read.schema(STORED).parquet(path)

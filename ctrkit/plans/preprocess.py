@@ -67,9 +67,8 @@ def write_decoded(lines: DataFrame, path: str, days: tuple | None = None,
             c = in_days(F.col("day"), w)
             cond = c if cond is None else cond | c
         dec = dec.where(cond)
-    (dec.select(*IMPRESSION_COLUMNS, "reject_reason", "line", "src_file", "line_no")
-     .hint("rebalance", "day")  # files follow the data and not the tasks
-     .write.mode("errorifexists").partitionBy("day").parquet(path))
+    rows = dec.select(*IMPRESSION_COLUMNS, "reject_reason", "line", "src_file", "line_no")
+    files.write_partitions(rows.hint("rebalance", "day"), "day", path)  # files follow the data and not the tasks
 
 
 def stage_impressions(spark: SparkSession, lines: DataFrame, days: tuple | None = None,

@@ -38,6 +38,28 @@ CSV_READ = {
 }
 
 
+# How many files a task may keep open while it writes a partitioned table.
+OPEN_FILES = 8
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def write_partitions(df: DataFrame, column: str, path: str, max_rows: int = 0) -> None:
+    """Write ``df`` to a new folder as Parquet files, in one subfolder for each value of
+    ``column`` and with at most ``max_rows`` rows a file (0: no limit).
+
+    A task writes the files of up to ``OPEN_FILES`` values at once. So it does not sort its
+    rows by ``column`` first, which takes memory for all of them. Where it meets more
+    values than that, it sorts the rest.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FILES_SETTING)
+    conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        df.write.mode("errorifexists").option("maxRecordsPerFile", max_rows).partitionBy(column).parquet(path)
+    finally:
+        conf.set(_OPEN_FILES_SETTING, before)
+
+
 # -- small files through the Hadoop file system (works on any cluster FS) --
 
 def _fs(spark: SparkSession, path: str):

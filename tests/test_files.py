@@ -4,6 +4,8 @@ sidecar, plain-text segment lists and the model JSON object."""
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ctrkit.plans.training import model_json, read_model_json, write_model_json
 from ctrkit.sources import files
 
@@ -50,3 +52,16 @@ def test_model_json_keeps_keys_and_explicit_nulls(spark):
     assert back["Kettles"]["has_model"] and back["Kettles"]["intercept"] == -1.5
     assert back["Kettles"]["f1"] == 0.45
     assert not back[""]["has_model"] and back[""]["auc"] is None
+
+
+def test_partitions_hold_every_row_in_files_of_bounded_length(spark):
+    # More values than a task keeps files open for, and rows without one.
+    key = F.when(F.col("id") % 13 > 0, F.col("id") % 13)
+    rows = spark.range(0, 1300, 1, 1).select("id", key.alias("key"))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, path = spark.conf.get(setting), _fresh("t")
+    files.write_partitions(rows, "key", path, max_rows=40)
+    back = spark.read.parquet(path)
+    assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+    assert {row["count"] for row in back.groupBy(F.input_file_name()).count().collect()} == {40, 20}
+    assert spark.conf.get(setting) == before
