@@ -30,7 +30,7 @@ from ctrkit.operators.ingest import record_fields
 from ctrkit.operators.monitoring import daily_segment_rates
 from ctrkit.plans.ingest_job import read_impressions, read_quarantine, run_ingest
 from ctrkit.sources import files
-from ctrkit.sources.log_lines import restrict_days
+from ctrkit.sources.log_lines import latest_copies, restrict_days
 from ctrkit.streaming.landing import landing_stream, run_available
 
 
@@ -141,6 +141,5 @@ class ScoreStream:
     def result(self) -> DataFrame:
         """The score of each line's latest copy."""
         copies = self.spark.read.schema(SCORE_SCHEMA).parquet(f"{self.root}/scores")
-        return (copies.groupBy("src_file", "line_no").agg(F.max_by(F.struct("subcat", "score"), "landed_at").alias("r"))
-                .where(F.col("r.score").isNotNull())
-                .select(L.impression_id(F.col("src_file"), F.col("line_no")).alias("imp_id"), "r.*"))
+        scores = copies.select("src_file", "line_no", "landed_at", F.struct("subcat", "score").alias("r"))
+        return latest_copies(scores).where(F.col("score").isNotNull()).select("imp_id", "subcat", "score")
